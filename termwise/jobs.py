@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.config import DEFAULT, Rules
-from termwise.plans import comments, demographics, holds, records, registration, roster, scores
+from termwise.plans import cohort, comments, demographics, holds, records, registration, roster, scores
 from termwise.sources import lookups
 from termwise.sources.loads import load_registrations, load_test_scores
 from termwise.sources.tables import output_path, read_table, save_table
@@ -267,3 +267,14 @@ def enrollment_roster_corrected(spark: SparkSession, root: str) -> DataFrame:
     """Build the corrected roster and write it as a table (replaced on rerun)."""
     df = build_roster(spark, root, Rules(corrected=True))
     return save_table(df, output_path(spark, "enrollment_roster_corrected"))
+
+
+# ---------------------------------------------------------------- cohort
+
+
+def cohort_credit_load(spark: SparkSession, root: str) -> DataFrame:
+    return cohort.cohort_credit_load(_enrolled(spark, root), read_table(spark, root, "sgbstdn"))
+
+
+def cohort_course_lists(spark: SparkSession, root: str) -> DataFrame:
+    return cohort.cohort_course_lists(_enrolled(spark, root), read_table(spark, root, "ssbsect"), read_table(spark, root, "sgbstdn"))

@@ -63,3 +63,17 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored rows.
+
+    Used for a small intermediate that many later joins read (such as a cohort),
+    so its lineage is neither recomputed per use nor lost with an executor.
+    """
+    spark = df.sparkSession
+    root = shared_dir(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(root, "rdd"))
+    return df.checkpoint(eager=True)
