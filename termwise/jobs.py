@@ -7,6 +7,9 @@ folder (``spark.checkpoint.dir``) and return the written table.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.config import DEFAULT, Rules
@@ -14,6 +17,7 @@ from termwise.plans import cohort, comments, demographics, holds, records, regis
 from termwise.sources import lookups
 from termwise.sources.loads import load_registrations, load_test_scores
 from termwise.sources.tables import output_path, read_table, save_table
+from termwise.streaming import registrations as streams
 
 
 def _enrolled(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
@@ -278,3 +282,30 @@ def cohort_credit_load(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_course_lists(spark: SparkSession, root: str) -> DataFrame:
     return cohort.cohort_course_lists(_enrolled(spark, root), read_table(spark, root, "ssbsect"), read_table(spark, root, "sgbstdn"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_dir(spark: SparkSession, name: str, root: str) -> str:
+    """Output and checkpoint folder of a stream, one per source folder so sources never mix."""
+    key = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:16]
+    return output_path(spark, f"{name}/{key}")
+
+
+def registration_stream_credit_load(spark: SparkSession, root: str) -> DataFrame:
+    """Run the credit-load stream over every registration file available now; return the current table."""
+    base = _stream_dir(spark, "registration_stream_credit_load", root)
+    regs = streams.registration_stream(spark, root, "sfrstcr.parquet")
+    q = streams.start_credit_load(regs, read_table(spark, root, "stvrsts"), f"{base}/out", f"{base}/checkpoint")
+    q.awaitTermination()
+    return streams.read_credit_load(spark, f"{base}/out")
+
+
+def registration_stream_enrolled_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Run the enrolled-pairs stream over every registration file available now; return the pairs."""
+    base = _stream_dir(spark, "registration_stream_enrolled_pairs", root)
+    regs = streams.registration_stream(spark, root, "sfrstcr.parquet")
+    q = streams.start_enrolled_pairs(regs, read_table(spark, root, "stvrsts"), f"{base}/out", f"{base}/checkpoint")
+    q.awaitTermination()
+    return streams.read_enrolled_pairs(spark, f"{base}/out")
