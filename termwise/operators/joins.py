@@ -44,15 +44,18 @@ def asof_join(
     probe_at: str,
     history_key: str,
     history_eff: str,
+    distinct_probe: bool = False,
 ) -> DataFrame:
     """Every history row whose effective value is the greatest one ``<=`` the probe's.
 
     Inner semantics: probes with no history row effective by then are dropped;
-    ties (equal effective values) are all kept. The join is an equi-join on the
-    key with a range residual, and the ranking window is partitioned by
-    (key, at), a finer key than the person, so it reuses the join's
-    partitioning and spreads a person with many probes over many groups.
-    Distinct probes are resolved once; duplicate probe rows each get the result.
+    ties (equal effective values) are all kept. Distinct (key, at) probes are
+    resolved once: an equi-join on the key with a range residual against the
+    distinct effective values, an aggregate for the greatest one per probe
+    (partial aggregation, no window over a whole key), and an equi-join back to
+    the history on (key, effective). Each probe row then gets the result, so
+    duplicate probe rows repeat it; ``distinct_probe`` skips that final join
+    when the probe is known to hold only distinct (key, at) pairs.
     """
     pairs = probe.select(probe_key, probe_at).distinct()
     eff = history.select(F.col(history_key).alias("_h_key"), F.col(history_eff).alias("_h_eff")).distinct()
@@ -63,7 +66,7 @@ def asof_join(
         (latest[probe_key] == history[history_key]) & (latest["_h_eff"] == history[history_eff]),
         "inner",
     ).drop("_h_eff")
-    if set(probe.columns) == {probe_key, probe_at}:
+    if distinct_probe:
         return resolved
     return probe.join(resolved, [probe_key, probe_at], "inner")
 
