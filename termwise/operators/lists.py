@@ -34,6 +34,7 @@ class ListSpec:
     when: Column
     order: tuple[Column, ...] = field(default_factory=tuple)
     max_bytes: int | None = None
+    weight: Column | None = None
 
 
 def truncate_entries(entries: Column, max_bytes: int, sep: str = ", ") -> Column:
@@ -108,7 +109,8 @@ def ordered_lists(
     Each list holds ``value`` of the rows where ``spec.when`` is true, ordered by
     ``spec.order`` then the value, repeats kept. Groups with no contributing
     rows are kept with NULL lists unless ``keep_empty_groups`` is false.
-    ``weight`` (a count column) makes each input row stand for that many rows.
+    ``weight`` (a count column) makes each input row stand for that many rows;
+    a spec's own ``weight`` overrides it for that list.
     """
     # Order keys of different lists may differ in type; give every list its own
     # slots, typed like its keys and NULL in other lists' entries, so all entries
@@ -125,11 +127,14 @@ def ordered_lists(
                 col = specs[j].order[k] if j == i else F.lit(None)
                 fields.append(col.cast(slot_type[name]).alias(name))
         fields.append(value.cast("string").alias("v"))
-        tagged.append(F.when(spec.when & value.isNotNull(), F.struct(*fields)))
+        w = spec.weight if spec.weight is not None else weight
+        w = F.lit(1).cast("long") if w is None else w.cast("long")
+        tagged.append(F.when(spec.when & value.isNotNull(), F.struct(F.struct(*fields).alias("e"), w.alias("w"))))
 
     items = F.filter(F.array(*tagged), lambda x: x.isNotNull())
-    w = F.lit(1).cast("long") if weight is None else weight.cast("long")
-    exploded = df.select(*keys, F.explode_outer(items).alias("e"), w.alias("_w"))
+    exploded = df.select(*keys, F.explode_outer(items).alias("_item")).select(
+        *keys, F.col("_item")["e"].alias("e"), F.col("_item")["w"].alias("_w")
+    )
     counted = exploded.groupBy(*keys, "e").agg(F.sum("_w").alias("n"))
     entry = F.struct(*[F.col("e")[c].alias(c) for c in ["li", *slots, "v"]], F.col("n").alias("n"))
     grouped = counted.groupBy(*keys).agg(F.array_sort(F.collect_list(F.when(F.col("e").isNotNull(), entry))).alias("entries"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from termwise.config import DEFAULT, Rules
 from termwise.functions.terms import day_of
-from termwise.operators.joins import small_side
+from termwise.operators.joins import is_small, small_side
 from termwise.operators.lists import ListSpec, ordered_lists
 from termwise.plans import comments, demographics, holds, registration, scores
 from termwise.plans.records import PAIRS_CTES, entering_cohort, first_term_flag, student_term_snapshot
@@ -91,12 +91,19 @@ class Cohort:
     enrolled_all: DataFrame
     people: DataFrame
     members: DataFrame
+    small: bool
+
+    def per_member(self, df: DataFrame) -> DataFrame:
+        """Mark a table with one row per member for broadcast when the member set is small."""
+        return F.broadcast(df) if self.small else df
 
 
 def resolve_cohort(inp: "CohortInputs", rules: Rules = DEFAULT) -> Cohort:
     enrolled_all = enrolled_courses(inp.regs, inp.statuses, rules)
     people = cohort_people(enrolled_all, inp.history, rules)
-    return Cohort(enrolled_all, people, small_side(people.select(F.col(KEY).alias("_member"))))
+    keys = people.select(F.col(KEY).alias("_member"))
+    small = is_small(keys)
+    return Cohort(enrolled_all, people, F.broadcast(keys) if small else keys, small)
 
 
 def cohort_credit_load(enrolled: DataFrame, history: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
@@ -162,19 +169,24 @@ def cohort_term_summary(inp: CohortInputs, rules: Rules = DEFAULT, cohort: Cohor
     credits = load.join(wc, F.col("_c_pidm") == F.col("_wk"), "inner").select(
         F.col("_c_pidm").alias("_cr_pidm"), (F.col("_credits") * F.col("_w_course")).cast("decimal(17,3)").alias("term_registered_credits")
     )
-    weighted_rows = term_rows.join(wc, F.col("sfrstcr_pidm") == F.col("_wk"), "inner")
-    lists = registration.registered_course_lists(weighted_rows, inp.sections, rules, weight=F.col("_w_course")).drop(
-        "sfrstcr_term_code"
-    )
     ap = ordered_lists(
-        ap_rows.join(wc, F.col("shrtmcm_pidm") == F.col("_wk"), "inner"),
+        ap_rows.join(c.per_member(wc), F.col("shrtmcm_pidm") == F.col("_wk"), "inner"),
         ["shrtmcm_pidm"],
         F.col("ap_text"),
         [ListSpec("ap_courses", F.lit(True))],
         weight=F.col("_w_comment"),
     )
-    waitlist = registration.waitlisted_courses(enrolled, inp.sections, rules).withColumnRenamed("sfrstcr_pidm", "_wl_pidm")
-    prior = registration.prior_course_lists(enrolled, inp.sections, rules).withColumnRenamed("sfrstcr_pidm", "_pr_pidm")
+    # One pass over the members' registrations builds all eight course lists.
+    rows = registration.with_sections(enrolled, registration.active_sections(inp.sections, rules)).join(
+        c.per_member(wc), F.col("sfrstcr_pidm") == F.col("_wk"), "left"
+    )
+    in_term = (F.col("stvrsts_incl_sect_enrl") == ENROLLED) & (F.col("sfrstcr_term_code") == rules.target_term)
+    specs = (
+        registration.registered_specs(in_term, F.col("_w_course"))
+        + registration.prior_specs(rules)
+        + [registration.waitlist_spec(rules)]
+    )
+    lists = ordered_lists(rows, ["sfrstcr_pidm"], F.col("course_code"), specs)
     held = holds.active_holds(_restrict(inp.holds, "sprhold_pidm", members), inp.hold_types, rules, corrected=fix)
 
     out = people
@@ -185,8 +197,6 @@ def cohort_term_summary(inp: CohortInputs, rules: Rules = DEFAULT, cohort: Cohor
     out = out.join(lists, F.col(KEY) == F.col("sfrstcr_pidm"), "left")
     out = _attach_hours(out, inp, rules, members)
     out = out.join(held, F.col(KEY) == F.col("sprhold_pidm"), "left")
-    out = out.join(waitlist, F.col(KEY) == F.col("_wl_pidm"), "left")
-    out = out.join(prior, F.col(KEY) == F.col("_pr_pidm"), "left")
     out = out.join(ap, F.col(KEY) == F.col("shrtmcm_pidm"), "left")
     if fix:
         out = out.withColumn(
