@@ -79,7 +79,10 @@ def cohort_people(enrolled: DataFrame, history: DataFrame, rules: Rules) -> Data
     rows = entering_cohort(enrolled, history, rules)
     return materialize(
         rows.groupBy(KEY).agg(
-            F.count(F.lit(1)).alias("_a_n"), F.max("coll_code").alias("coll_code"), F.max("program").alias("program")
+            F.count(F.lit(1)).alias("_a_n"),
+            F.max("term_code").alias("term_code"),
+            F.max("coll_code").alias("coll_code"),
+            F.max("program").alias("program"),
         )
     )
 
@@ -147,27 +150,29 @@ def cohort_term_summary(inp: CohortInputs, rules: Rules = DEFAULT, cohort: Cohor
     load = term_rows.groupBy(F.col("sfrstcr_pidm").alias("_c_pidm")).agg(
         F.sum("sfrstcr_credit_hr").alias("_credits"), F.count(F.lit(1)).alias("_n_c")
     )
+    # Per member: term credits and the weights of courses and comments. Only left
+    # joins from the member table, so no runtime filter re-scans a large table to
+    # prune it; stored once because three summaries read it.
+    w = people.join(load, F.col(KEY) == F.col("_c_pidm"), "left")
     if fix:
-        weights = people.select(KEY, F.lit(1).cast("long").alias("_w_course"), F.lit(1).cast("long").alias("_w_comment"))
+        weights = w.select(KEY, "_credits", F.lit(1).cast("long").alias("_w_course"), F.lit(1).cast("long").alias("_w_comment"))
     else:
         starts = _restrict(inp.history.filter(F.col("sgbstdn_term_code_eff") == rules.target_term), "sgbstdn_pidm", members)
         g_n = starts.groupBy(F.col("sgbstdn_pidm").alias("_g_pidm")).agg(F.count(F.lit(1)).alias("_g_n"))
         x_n = ap_rows.groupBy(F.col("shrtmcm_pidm").alias("_x_pidm")).agg(F.count(F.lit(1)).alias("_x_n"))
-        w = (
-            people.join(g_n, F.col(KEY) == F.col("_g_pidm"), "left")
-            .join(x_n, F.col(KEY) == F.col("_x_pidm"), "left")
-            .join(load, F.col(KEY) == F.col("_c_pidm"), "left")
-        )
+        w = w.join(g_n, F.col(KEY) == F.col("_g_pidm"), "left").join(x_n, F.col(KEY) == F.col("_x_pidm"), "left")
         base = F.col("_a_n") * F.coalesce(F.col("_g_n"), F.lit(1))
         weights = w.select(
             KEY,
+            "_credits",
             (base * F.greatest(F.lit(1), F.coalesce(F.col("_x_n"), F.lit(0)))).cast("long").alias("_w_course"),
             (base * F.greatest(F.lit(1), F.coalesce(F.col("_n_c"), F.lit(0)))).cast("long").alias("_w_comment"),
         )
+    weights = materialize(weights)
 
     wc = weights.select(F.col(KEY).alias("_wk"), "_w_course", "_w_comment")
-    credits = load.join(wc, F.col("_c_pidm") == F.col("_wk"), "inner").select(
-        F.col("_c_pidm").alias("_cr_pidm"), (F.col("_credits") * F.col("_w_course")).cast("decimal(17,3)").alias("term_registered_credits")
+    credits = weights.select(
+        F.col(KEY).alias("_cr_pidm"), (F.col("_credits") * F.col("_w_course")).cast("decimal(17,3)").alias("term_registered_credits")
     )
     ap = ordered_lists(
         ap_rows.join(c.per_member(wc), F.col("shrtmcm_pidm") == F.col("_wk"), "inner"),
@@ -231,7 +236,7 @@ def cohort_term_summary(inp: CohortInputs, rules: Rules = DEFAULT, cohort: Cohor
 def _attach_names(out: DataFrame, inp: CohortInputs, rules: Rules) -> DataFrame:
     if inp.term_names is not None:
         t = small_side(inp.term_names.filter(F.col("stvterm_code") == rules.target_term).select("stvterm_code", "stvterm_desc"))
-        out = out.withColumn("_term", F.lit(rules.target_term)).join(t, F.col("_term") == F.col("stvterm_code"), "left")
+        out = out.join(t, F.col("term_code") == F.col("stvterm_code"), "left")
     else:
         out = out.select("*", _null("stvterm_desc", "string"))
     if inp.college_names is not None:
