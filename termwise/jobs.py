@@ -309,3 +309,7 @@ def registration_stream_enrolled_pairs(spark: SparkSession, root: str) -> DataFr
     q = streams.start_enrolled_pairs(regs, read_table(spark, root, "stvrsts"), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return streams.read_enrolled_pairs(spark, f"{base}/out")
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return cohort.cohort_retention(_enrolled(spark, root), read_table(spark, root, "sgbstdn"))

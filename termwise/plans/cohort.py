@@ -27,7 +27,7 @@ from termwise.functions.terms import day_of
 from termwise.operators.joins import is_small, small_side
 from termwise.operators.lists import ListSpec, ordered_lists
 from termwise.plans import comments, demographics, holds, registration, scores
-from termwise.plans.records import PAIRS_CTES, entering_cohort, first_term_flag, student_term_snapshot
+from termwise.plans.records import PAIRS_CTES, entering_cohort, entering_cohorts_all_terms, first_term_flag, student_term_snapshot
 from termwise.plans.registration import ENROLLED, enrolled_courses
 from termwise.sources.tables import materialize
 
@@ -510,3 +510,53 @@ LEFT JOIN rows r ON r.sfrstcr_pidm = c.student_pidm AND r.stvrsts_incl_sect_enrl
 GROUP BY c.student_pidm
 """
 )
+
+
+def next_term_same_season(term: Column) -> Column:
+    """The term one year later in the same season: ``202140`` -> ``202240``."""
+    year = F.substring(term, 1, 4).try_cast("int")
+    return F.concat(F.lpad((year + 1).cast("string"), 4, "0"), F.substring(term, 5, 2))
+
+
+def cohort_retention(enrolled: DataFrame, history: DataFrame, rules: Rules = DEFAULT, season: str = "40") -> DataFrame:
+    """Fall-to-fall retention of every entering cohort of the year range.
+
+    A member is retained when enrolled (any enrolled registration) in the same
+    season one year later, which may lie past the year range. One row per
+    cohort term: cohort size, retained members and their share (half up, four
+    decimals). The member-term join is an equi-join on (person, term), the
+    aggregate a hash aggregate on the term.
+    """
+    members = entering_cohorts_all_terms(enrolled, history, rules, season).select(
+        F.col("term_code").alias("cohort_term"), F.col("student_pidm"), next_term_same_season(F.col("term_code")).alias("_next")
+    )
+    attended = (
+        enrolled.filter(F.col("stvrsts_incl_sect_enrl") == ENROLLED)
+        .select(F.col("sfrstcr_term_code").alias("_a_term"), F.col("sfrstcr_pidm").alias("_a_pidm"))
+        .distinct()
+    )
+    joined = members.join(
+        attended, (F.col("student_pidm") == F.col("_a_pidm")) & (F.col("_next") == F.col("_a_term")), "left"
+    )
+    counts = joined.groupBy("cohort_term").agg(
+        F.count(F.lit(1)).alias("cohort_size"), F.count("_a_pidm").alias("retained")
+    )
+    rate = F.round(F.col("retained").cast("decimal(20,0)") / F.col("cohort_size").cast("decimal(20,0)"), 4)
+    return counts.select("cohort_term", "cohort_size", "retained", rate.cast("decimal(7,4)").alias("retention_rate"))
+
+
+COHORT_RETENTION_SQL = (
+    registration.WITH_ENROLLED
+    + PAIRS_CTES
+    + """,
+members AS (SELECT DISTINCT term_code, student_pidm FROM flagged
+            WHERE term_code LIKE '%40' AND styp_code = 'F' AND fterm_ind = 'Y'),
+attended AS (SELECT DISTINCT sfrstcr_term_code, sfrstcr_pidm FROM enrolled WHERE stvrsts_incl_sect_enrl = 'Y')
+SELECT m.term_code AS cohort_term, count(*) AS cohort_size, count(a.sfrstcr_pidm) AS retained,
+       CAST(round(CAST(count(a.sfrstcr_pidm) AS DECIMAL(20,0)) / CAST(count(*) AS DECIMAL(20,0)), 4) AS DECIMAL(7,4)) AS retention_rate
+FROM members m
+LEFT JOIN attended a ON a.sfrstcr_pidm = m.student_pidm
+ AND a.sfrstcr_term_code = CAST(CAST(substr(m.term_code, 1, 4) AS INTEGER) + 1 AS VARCHAR) || substr(m.term_code, 5, 2)
+GROUP BY m.term_code
+"""
+)

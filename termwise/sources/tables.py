@@ -56,8 +56,13 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write ``df`` as a Parquet table, replacing what a previous run wrote.
 
     Returns the table read back, so callers continue from the written data
-    rather than recomputing the lineage.
+    rather than recomputing the lineage. A partitioned write is first rebalanced
+    on the partition columns: adaptive execution splits a hot partition (one
+    term holding a large share of rows) over several tasks and merges small
+    ones, so each folder gets few, evenly sized files.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
