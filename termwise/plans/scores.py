@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from termwise import config as C
 from termwise.functions.text import is_blank, numeric_text, recode
-from termwise.operators.joins import row_number_by, widen_by_code
+from termwise.operators.joins import widen_by_code
 
 SCORE_TYPE = "decimal(9,4)"
 # Precision used when a GPA enters arithmetic, wide enough to keep the text's digits.
@@ -94,11 +95,22 @@ BEST_TEST_SCORES_NULLS_LAST_SQL = (
 
 
 def test_attempt_rank(tests: DataFrame) -> DataFrame:
-    """Number each kept attempt within its person and folded code, best score first (NULLs first)."""
-    ranked = row_number_by(
-        kept_attempts(tests), ["sortest_pidm", "sortest_tesc_code"], [F.col("sortest_test_score").desc_nulls_first()]
-    )
-    return ranked
+    """Number each kept attempt within its person and folded code, best score first (NULLs first).
+
+    Attempts with equal scores are identical in the output columns, so the
+    numbering is built from counts: attempts are counted per distinct score
+    (partial aggregation), a window runs over the distinct scores of a group
+    only (bounded by the score range, not by the number of attempts), and each
+    count expands into its consecutive positions. A group with very many
+    attempts never lands in one task as raw rows.
+    """
+    keys = ["sortest_pidm", "sortest_tesc_code"]
+    score = F.col("sortest_test_score")
+    counted = kept_attempts(tests).groupBy(*keys, "sortest_test_score").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*keys).orderBy(score.desc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_end", F.sum("_n").over(w))
+    positions = F.sequence((F.col("_end") - F.col("_n") + 1).cast("int"), F.col("_end").cast("int"))
+    return ranked.select(*keys, "sortest_test_score", F.explode(positions).alias("rowrank"))
 
 
 TEST_ATTEMPT_RANK_SQL = (

@@ -316,3 +316,19 @@ def test_cohort_profile_corrected_has_one_row_per_member(spark):
     assert row["registration_holds"] == "N" and row["race_desc"] == "Unknown"
     default = collect_dicts(cohort.incoming_cohort_profile(cohort_inputs(spark)))[0]
     assert default["ft_pt_ind"] == "FT" and default["registration_holds"] is None
+
+
+def test_row_numbering_and_top_one(spark):
+    from termwise.operators.joins import row_number_by, top_one_per_group
+
+    df = spark.createDataFrame([(1, 5), (1, 9), (1, None), (2, 3)], "k int, v int")
+    ranked = {(r["k"], r["v"]): r["rowrank"] for r in row_number_by(df, ["k"], [F.col("v").desc_nulls_first()]).collect()}
+    assert ranked == {(1, None): 1, (1, 9): 2, (1, 5): 3, (2, 3): 1}
+    top = sorted(tuple(r) for r in top_one_per_group(df, ["k"], [F.col("v").desc_nulls_last()]).collect())
+    assert top == [(1, 9), (2, 3)]
+
+
+def test_attempt_rank_positions_cover_each_group(spark):
+    t = table(spark, "sortest", [attempt(1, "A05", s) for s in ("20", "20", None, "25")] + [attempt(1, "A02N", "9")])
+    got = sorted((r["sortest_tesc_code"], r["rowrank"], r["sortest_test_score"]) for r in scores.test_attempt_rank(t).collect())
+    assert got == [("A02", 1, Decimal("9")), ("A05", 1, None), ("A05", 2, Decimal("25")), ("A05", 3, Decimal("20")), ("A05", 4, Decimal("20"))]
