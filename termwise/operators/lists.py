@@ -131,13 +131,17 @@ def ordered_lists(
         w = F.lit(1).cast("long") if w is None else w.cast("long")
         tagged.append(F.when(spec.when & value.isNotNull(), F.struct(F.struct(*fields).alias("e"), w.alias("w"))))
 
-    items = F.filter(F.array(*tagged), lambda x: x.isNotNull())
-    exploded = df.select(*keys, F.explode_outer(items).alias("_item")).select(
-        *keys, F.col("_item")["e"].alias("e"), F.col("_item")["w"].alias("_w")
+    # One row per (input row, list); a row outside every list still yields a row
+    # with NULL fields, which keeps its group. Grouping on flat columns keeps the
+    # partial aggregation in generated code.
+    fields = ["li", *slots, "v"]
+    item = F.col("_item")
+    exploded = df.select(*keys, F.explode(F.array(*tagged)).alias("_item")).select(
+        *keys, *[item["e"][c].alias(c) for c in fields], item["w"].alias("_w")
     )
-    counted = exploded.groupBy(*keys, "e").agg(F.sum("_w").alias("n"))
-    entry = F.struct(*[F.col("e")[c].alias(c) for c in ["li", *slots, "v"]], F.col("n").alias("n"))
-    grouped = counted.groupBy(*keys).agg(F.array_sort(F.collect_list(F.when(F.col("e").isNotNull(), entry))).alias("entries"))
+    counted = exploded.groupBy(*keys, *fields).agg(F.sum("_w").alias("n"))
+    entry = F.struct(*[F.col(c) for c in fields], F.col("n").alias("n"))
+    grouped = counted.groupBy(*keys).agg(F.array_sort(F.collect_list(F.when(F.col("li").isNotNull(), entry))).alias("entries"))
     if not keep_empty_groups:
         grouped = grouped.filter(F.size("entries") > 0)
 
