@@ -290,7 +290,7 @@ def cohort_course_lists(spark: SparkSession, root: str) -> DataFrame:
 def _stream_dir(spark: SparkSession, name: str, root: str) -> str:
     """Output and checkpoint folder of a stream, one per source folder so sources never mix."""
     key = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:16]
-    return output_path(spark, f"{name}/{key}")
+    return output_path(spark, f"streams/{name}/{key}")
 
 
 def registration_stream_credit_load(spark: SparkSession, root: str) -> DataFrame:

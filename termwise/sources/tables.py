@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termwise.sources.schemas import SCHEMAS
 
@@ -52,24 +56,40 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tables/{name}"
 
 
-def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table, replacing what a previous run wrote.
+def new_version(base: str) -> str:
+    """A fresh, sortable folder name under ``base`` for one run's output."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
 
-    Returns the table read back, so callers continue from the written data
-    rather than recomputing the lineage. A partitioned write is first rebalanced
-    on the partition columns: adaptive execution splits a hot partition (one
-    term holding a large share of rows) over several tasks and merges small
-    ones, so each folder gets few, evenly sized files.
+
+def save_table(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``base`` and return that version.
+
+    Every run writes its own version folder and never deletes an earlier one;
+    readers take the latest version (``read_latest``), so a rerun replaces the
+    table they see. A partitioned write is first rebalanced on the partition
+    columns: adaptive execution splits a hot partition (one term holding a
+    large share of rows) over several tasks and merges small ones, so each
+    folder gets few, evenly sized files.
     """
+    path = new_version(base)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def read_latest(spark: SparkSession, base: str, schema: T.StructType | None = None) -> DataFrame:
+    """The latest version written by ``save_table`` under ``base``."""
+    versions = spark.read.parquet(base).select("v").distinct()
+    latest = versions.agg(F.max("v")).first()[0]
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{base.rstrip('/')}/v={latest}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and continue from the stored rows.
 

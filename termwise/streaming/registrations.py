@@ -12,9 +12,10 @@ months after its term began still counts.
   (its commit log makes the output exactly-once across restarts).
 - Credit load: a running ``sum`` per (term, person) in the state store;
   ``update`` mode emits only the keys a micro-batch changed, and
-  ``foreachBatch`` writes them under ``changes/batch_id=N``. A replayed batch
-  overwrites its own folder, so output stays exactly-once. The current table
-  is the latest value of each key.
+  ``foreachBatch`` writes them under ``changes/batch_id=N/attempt=...``. A
+  replayed batch writes the same values into a new attempt folder and nothing
+  is deleted; the current table is the value of the latest batch per key, so
+  output stays exactly-once.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from termwise.config import DEFAULT, Rules
 from termwise.plans.registration import ENROLLED, enrolled_courses, full_or_part_time
 from termwise.functions.terms import term_in_years
 from termwise.sources.schemas import SCHEMAS
+from termwise.sources.tables import new_version
 
 
 def registration_stream(
@@ -82,7 +84,9 @@ def start_credit_load(
     )
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+        # A replayed batch writes a new attempt folder; it carries the same values.
+        attempt = new_version(f"{out_dir}/changes/batch_id={batch_id}").rsplit("/v=", 1)[1]
+        batch.write.mode("errorifexists").parquet(f"{out_dir}/changes/batch_id={batch_id}/attempt={attempt}")
 
     writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_changes)
     return _trigger(writer, once).start()
@@ -92,7 +96,7 @@ def read_credit_load(spark: SparkSession, out_dir: str, rules: Rules = DEFAULT)
     """Current credit load: the latest emitted value of every (term, person), with FT/PT."""
     changes = spark.read.parquet(f"{out_dir}/changes")
     latest = changes.groupBy("sfrstcr_term_code", "sfrstcr_pidm").agg(
-        F.max_by("term_registered_credits", "batch_id").alias("term_registered_credits")
+        F.max_by("term_registered_credits", F.struct("batch_id", "attempt")).alias("term_registered_credits")
     )
     return latest.select(
         "sfrstcr_term_code",

@@ -5,7 +5,7 @@ import tempfile
 
 from oracle import data_dir
 from termwise.sources.loads import load_registrations, load_test_scores
-from termwise.sources.tables import read_table
+from termwise.sources.tables import read_latest, read_table
 
 
 def test_registration_load_partitions_and_replaces(spark):
@@ -16,7 +16,10 @@ def test_registration_load_partitions_and_replaces(spark):
         valid, quarantined = load_registrations(spark, root, out)
         assert valid.count() + quarantined.count() == total
     assert quarantined.filter("sfrstcr_rsts_code IN ('RE','RW','AU','WL','DD','DW','WD','CN')").count() == 0
-    parts = os.listdir(os.path.join(out, "sfrstcr", "load_status=valid"))
+    assert read_latest(spark, os.path.join(out, "sfrstcr")).count() == total
+    versions = sorted(os.listdir(os.path.join(out, "sfrstcr")))
+    assert len([v for v in versions if v.startswith("v=")]) == 2
+    parts = os.listdir(os.path.join(out, "sfrstcr", versions[-1], "load_status=valid"))
     assert any(p.startswith("sfrstcr_term_code=") for p in parts)
 
 
