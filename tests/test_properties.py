@@ -105,3 +105,41 @@ def test_filters_reach_the_scan(spark):
 def test_sections_are_broadcast(spark):
     text = plan_text(jobs.registered_course_lists(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in text
+
+
+def test_small_side_falls_back_beyond_its_bound(spark):
+    from termwise.operators.joins import small_side
+
+    big = spark.range(10).withColumnRenamed("id", "k")
+    side = spark.range(5).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in plan_text(big.join(small_side(side, max_rows=5), "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan_text(big.join(small_side(side, max_rows=4), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hot_group_lists_stay_exact_and_bounded(spark):
+    from decimal import Decimal
+
+    from helpers import table
+    from termwise.plans import registration
+
+    # One made-up person holds almost every registration row.
+    regs = [("202140", 1, str(i % 3)) for i in range(30000)] + [("202140", 2, "0")]
+    rows = spark.createDataFrame(regs, "sfrstcr_term_code string, sfrstcr_pidm long, sfrstcr_crn string").selectExpr(
+        "*", "'RE' AS sfrstcr_rsts_code", "CAST(3 AS DECIMAL(7,3)) AS sfrstcr_credit_hr", "'A01' AS sfrstcr_camp_code",
+        "'UG' AS sfrstcr_levl_code", "CAST(NULL AS TIMESTAMP_NTZ) AS sfrstcr_activity_date")
+    statuses = table(spark, "stvrsts", [{"stvrsts_code": "RE", "stvrsts_desc": "R", "stvrsts_incl_sect_enrl": "Y", "stvrsts_wait_ind": "N"}])
+    sections = table(spark, "ssbsect", [{"ssbsect_term_code": "202140", "ssbsect_crn": c, "ssbsect_subj_code": s,
+                                         "ssbsect_crse_numb": "1010", "ssbsect_ssts_code": "A"}
+                                        for c, s in (("0", "ENGL"), ("1", "MATH"), ("2", "ART"))])
+    e = registration.enrolled_courses(rows, statuses)
+    lists = {r["sfrstcr_pidm"]: r for r in registration.registered_course_lists(e, sections).collect()}
+    assert lists[1]["engl_registered"] == ", ".join(["ENGL1010"] * 10000)
+    assert lists[2]["engl_registered"] == "ENGL1010"
+    history = {r["sfrstcr_pidm"]: r["course_history"] for r in registration.truncated_course_history(e, sections).collect()}
+    assert len(history[1].encode()) <= 4000 and history[1].startswith("ART1010, ART1010") and history[1].endswith(", ...")
+    load = {r["sfrstcr_pidm"]: r["term_registered_credits"] for r in registration.term_credit_load(e).collect()}
+    assert load[1] == Decimal("90000.000")
