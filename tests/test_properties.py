@@ -1,12 +1,9 @@
 """Properties: brute-force equivalence, byte budgets, partition invariance and plan shape."""
 
-import os
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from helpers import collect_dicts
 from oracle import data_dir
 from termwise import jobs
 from termwise.operators.joins import asof_join
