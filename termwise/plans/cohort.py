@@ -234,13 +234,15 @@ def cohort_term_summary(inp: CohortInputs, rules: Rules = DEFAULT, cohort: Cohor
 
 
 def _attach_names(out: DataFrame, inp: CohortInputs, rules: Rules) -> DataFrame:
+    # Lookups joined onto the per-member table: both sides are small, so the
+    # join strategy is left to Spark's size estimates and adaptive execution.
     if inp.term_names is not None:
-        t = small_side(inp.term_names.filter(F.col("stvterm_code") == rules.target_term).select("stvterm_code", "stvterm_desc"))
+        t = inp.term_names.filter(F.col("stvterm_code") == rules.target_term).select("stvterm_code", "stvterm_desc")
         out = out.join(t, F.col("term_code") == F.col("stvterm_code"), "left")
     else:
         out = out.select("*", _null("stvterm_desc", "string"))
     if inp.college_names is not None:
-        c = small_side(inp.college_names.select(F.col("stvcoll_code").alias("_cc"), "stvcoll_desc"))
+        c = inp.college_names.select(F.col("stvcoll_code").alias("_cc"), "stvcoll_desc")
         out = out.join(c, F.col("coll_code") == F.col("_cc"), "left")
     else:
         out = out.select("*", _null("stvcoll_desc", "string"))
@@ -261,10 +263,8 @@ def _attach_identity(out: DataFrame, inp: CohortInputs, members: DataFrame) -> D
 
 def _attach_registration(out: DataFrame, inp: CohortInputs, rules: Rules, members: DataFrame) -> DataFrame:
     if inp.programs is not None:
-        progs = small_side(
-            inp.programs.filter(F.col("smrprle_curr_ind") == "Y").select(
-                F.col("smrprle_program").alias("_prog"), F.col("smrprle_program_desc").alias("_prog_desc")
-            )
+        progs = inp.programs.filter(F.col("smrprle_curr_ind") == "Y").select(
+            F.col("smrprle_program").alias("_prog"), F.col("smrprle_program_desc").alias("_prog_desc")
         )
         out = out.join(progs, F.col("program") == F.col("_prog"), "left")
         out = out.drop("program").withColumnRenamed("_prog_desc", "program")
@@ -431,7 +431,7 @@ def incoming_cohort_profile(inp: CohortInputs, rules: Rules = DEFAULT, with_key:
     recs = _restrict(inp.history.filter(F.col("sgbstdn_term_code_eff") == rules.target_term), "sgbstdn_pidm", members)
     recs = recs.select(F.col("sgbstdn_pidm").alias("_res_pidm"), "sgbstdn_resd_code")
     if inp.residency_names is not None:
-        recs = recs.join(small_side(inp.residency_names), F.col("sgbstdn_resd_code") == F.col("stvresd_code"), "left")
+        recs = recs.join(inp.residency_names, F.col("sgbstdn_resd_code") == F.col("stvresd_code"), "left")
     else:
         recs = recs.select("*", _null("stvresd_desc", "string"))
     recs = recs.select("_res_pidm", "stvresd_desc")

@@ -1,4 +1,4 @@
-"""Hand-built cases: each documented rule and quirk on a few rows built here."""
+"""Hand-built cases: each documented rule and quirk on a few rows built here (all made up for the tests)."""
 
 import datetime as dt
 from decimal import Decimal
