@@ -15,12 +15,14 @@ months after its term began still counts.
   ``foreachBatch`` writes them under ``changes/batch_id=N/attempt=...``. A
   replayed batch writes the same values into a new attempt folder and nothing
   is deleted; the current table is the value of the latest batch per key, so
-  output stays exactly-once.
+  output stays exactly-once. ``compact_credit_load`` stores the current values
+  as a snapshot so that reads only combine it with later batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -92,12 +94,47 @@ def start_credit_load(
     return _trigger(writer, once).start()
 
 
-def read_credit_load(spark: SparkSession, out_dir: str, rules: Rules = DEFAULT) -> DataFrame:
-    """Current credit load: the latest emitted value of every (term, person), with FT/PT."""
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    latest = changes.groupBy("sfrstcr_term_code", "sfrstcr_pidm").agg(
-        F.max_by("term_registered_credits", F.struct("batch_id", "attempt")).alias("term_registered_credits")
+def _latest_values(changes: DataFrame) -> DataFrame:
+    order = F.struct("batch_id", "attempt")
+    return changes.groupBy("sfrstcr_term_code", "sfrstcr_pidm").agg(
+        F.max_by("term_registered_credits", order).alias("term_registered_credits"), F.max(order).alias("_at")
+    )
+
+
+def _snapshot_and_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows of the newest snapshot (if any) and of every change batch after it."""
+    changes = spark.read.parquet(f"{out_dir}/changes").select(
+        "sfrstcr_term_code", "sfrstcr_pidm", "term_registered_credits", "batch_id", "attempt"
+    )
+    try:
+        snaps = spark.read.parquet(f"{out_dir}/snapshots")
+    except AnalysisException:
+        return changes
+    upto = snaps.agg(F.max("upto")).first()[0]
+    base = snaps.filter(F.col("upto") == upto).select(
+        "sfrstcr_term_code", "sfrstcr_pidm", "term_registered_credits", F.col("upto").alias("batch_id"), F.lit("").alias("attempt")
     )
+    return base.unionByName(changes.filter(F.col("batch_id") > upto))
+
+
+def compact_credit_load(spark: SparkSession, out_dir: str) -> None:
+    """Store the current values as a snapshot, so later reads skip the batches it covers.
+
+    The snapshot covers every batch written so far; nothing is deleted (old
+    batches are left to the site's retention policy). Safe to run while the
+    stream runs: batches written after it are read on top of it.
+    """
+    rows = _snapshot_and_changes(spark, out_dir)
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return
+    current = _latest_values(rows.filter(F.col("batch_id") <= upto)).drop("_at")
+    current.write.mode("errorifexists").parquet(f"{out_dir}/snapshots/upto={upto}/{new_version('x').rsplit('/', 1)[1]}")
+
+
+def read_credit_load(spark: SparkSession, out_dir: str, rules: Rules = DEFAULT) -> DataFrame:
+    """Current credit load: the latest value of every (term, person), with FT/PT."""
+    latest = _latest_values(_snapshot_and_changes(spark, out_dir))
     return latest.select(
         "sfrstcr_term_code",
         "sfrstcr_pidm",

@@ -30,6 +30,7 @@ def test_credit_load_stream_resumes_without_loss_or_double_count(spark):
     for path, part in files[:2]:
         pq.write_table(part, path)
     streams.start_credit_load(streams.registration_stream(spark, src, max_files_per_trigger=1), statuses, f"{work}/out", f"{work}/ck").awaitTermination()
+    streams.compact_credit_load(spark, f"{work}/out")
     for path, part in files[2:]:
         pq.write_table(part, path)
     for _ in range(2):  # the second run finds nothing new and must change nothing
