@@ -7,7 +7,7 @@ before it is summarised, each summary is reduced to one row per person on
 its own, and the summaries are left-joined on the person key, so all joins
 share one partitioning.
 
-Default mode reproduces how the original report counts: course rows and AP
+Default mode reproduces how the long-standing SQL report counts: course rows and AP
 comments are joined before one grouping, so with ``n`` course rows and ``m``
 comments, credits and courses count ``max(1, m)`` times and each comment
 ``max(1, n)`` times (also multiplied by repeated cohort and record rows).
