@@ -196,7 +196,7 @@ def cohort_term_summary(inp: CohortInputs, rules: Rules = DEFAULT, cohort: Cohor
 
     out = people
     out = _attach_names(out, inp, rules)
-    out = _attach_identity(out, inp, members)
+    out = _attach_identity(out, inp, members, fix)
     out = _attach_registration(out, inp, rules, members)
     out = out.join(credits, F.col(KEY) == F.col("_cr_pidm"), "left")
     out = out.join(lists, F.col(KEY) == F.col("sfrstcr_pidm"), "left")
@@ -249,7 +249,7 @@ def _attach_names(out: DataFrame, inp: CohortInputs, rules: Rules) -> DataFrame:
     return out
 
 
-def _attach_identity(out: DataFrame, inp: CohortInputs, members: DataFrame) -> DataFrame:
+def _attach_identity(out: DataFrame, inp: CohortInputs, members: DataFrame, corrected: bool = False) -> DataFrame:
     if inp.identity is None:
         return out.select("*", _null("student_id", "string"), _null("first_name", "string"), _null("last_name", "string"))
     ident = _restrict(inp.identity.filter(F.col("spriden_change_ind").isNull()), "spriden_pidm", members).select(
@@ -258,6 +258,10 @@ def _attach_identity(out: DataFrame, inp: CohortInputs, members: DataFrame) -> D
         F.col("spriden_first_name").alias("first_name"),
         F.col("spriden_last_name").alias("last_name"),
     )
+    if corrected:
+        # One identity per person: the least ID among current rows.
+        first = F.min(F.struct("student_id", "first_name", "last_name"))
+        ident = ident.groupBy("spriden_pidm").agg(first.alias("_id")).select("spriden_pidm", "_id.*")
     return out.join(ident, F.col(KEY) == F.col("spriden_pidm"), "left")
 
 
@@ -274,6 +278,8 @@ def _attach_registration(out: DataFrame, inp: CohortInputs, rules: Rules, member
         hdr = _restrict(inp.headers.filter(F.col("sfbetrm_term_code") == rules.target_term), "sfbetrm_pidm", members).select(
             "sfbetrm_pidm", day_of(F.col("sfbetrm_initial_reg_date")).alias("initial_reg_date")
         )
+        if rules.corrected:
+            hdr = hdr.groupBy("sfbetrm_pidm").agg(F.min("initial_reg_date").alias("initial_reg_date"))
         out = out.join(hdr, F.col(KEY) == F.col("sfbetrm_pidm"), "left")
     else:
         out = out.select("*", _null("initial_reg_date", "date"))

@@ -332,3 +332,14 @@ def test_attempt_rank_positions_cover_each_group(spark):
     t = table(spark, "sortest", [attempt(1, "A05", s) for s in ("20", "20", None, "25")] + [attempt(1, "A02N", "9")])
     got = sorted((r["sortest_tesc_code"], r["rowrank"], r["sortest_test_score"]) for r in scores.test_attempt_rank(t).collect())
     assert got == [("A02", 1, Decimal("9")), ("A05", 1, None), ("A05", 2, Decimal("25")), ("A05", 3, Decimal("20")), ("A05", 4, Decimal("20"))]
+
+
+def test_corrected_profile_keeps_one_identity_and_header(spark):
+    inp = cohort_inputs(spark)
+    inp.identity = table(spark, "spriden", [{"spriden_pidm": 1, "spriden_id": "D2"}, {"spriden_pidm": 1, "spriden_id": "D1"},
+                                            {"spriden_pidm": 1, "spriden_id": "D0", "spriden_change_ind": "I"}])
+    inp.headers = table(spark, "sfbetrm", [{"sfbetrm_pidm": 1, "sfbetrm_term_code": "202140", "sfbetrm_initial_reg_date": dt.datetime(2021, 4, 2, 9)},
+                                           {"sfbetrm_pidm": 1, "sfbetrm_term_code": "202140", "sfbetrm_initial_reg_date": dt.datetime(2021, 4, 1, 17)}])
+    fixed = collect_dicts(cohort.incoming_cohort_profile(inp, Rules(corrected=True)))
+    assert [(r["student_id"], r["initial_reg_date"]) for r in fixed] == [("D1", dt.date(2021, 4, 1))]
+    assert len(collect_dicts(cohort.incoming_cohort_profile(inp))) == 4
