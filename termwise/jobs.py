@@ -263,14 +263,14 @@ def build_roster(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> Data
 
 
 def enrollment_roster(spark: SparkSession, root: str) -> DataFrame:
-    """Build the roster and write it as a table (replaced on rerun)."""
-    return save_table(build_roster(spark, root), output_path(spark, "enrollment_roster"))
+    """Build the roster and write it as a table partitioned by term (replaced on rerun)."""
+    return save_table(build_roster(spark, root), output_path(spark, "enrollment_roster"), ["term_id"])
 
 
 def enrollment_roster_corrected(spark: SparkSession, root: str) -> DataFrame:
     """Build the corrected roster and write it as a table (replaced on rerun)."""
     df = build_roster(spark, root, Rules(corrected=True))
-    return save_table(df, output_path(spark, "enrollment_roster_corrected"))
+    return save_table(df, output_path(spark, "enrollment_roster_corrected"), ["term_id"])
 
 
 # ---------------------------------------------------------------- cohort

@@ -1,9 +1,10 @@
 """Enrollment roster: registered students per term and level, with demographics.
 
-Plan: the fact is filtered at the scan (term range, registration, campus),
-joined to the person dimension on ``student_id`` and to prospect exams on
-``sis_system_id`` (both shuffle joins planned by Spark, broadcast by AQE at
-run time when a side turns out small), and projected. The term start comes
+Plan: the fact is filtered at the scan (term range, registration, campus) and
+left-joined once, on ``student_id``, to the person dimension that already
+carries its prospect-exam scores (joined on ``sis_system_id``). Both are
+shuffle joins planned by Spark, turned into broadcasts by adaptive execution
+when a side proves small at run time. The term start comes
 from a calendar table when one is given, else from the term code's season.
 """
 
@@ -124,8 +125,10 @@ def enrollment_roster(
         "is_first_generation",
         ethnicity().alias("_ethnicity"),
     )
+    # Exams are attached to the person dimension first, so the fact is shuffled
+    # once (on student_id) and only the smaller person side moves twice.
+    person = attach_exam_scores(person, exams, "sis_system_id", best=fix)
     out = pop.join(person, F.col("student_id") == F.col("_s_id"), "left")
-    out = attach_exam_scores(out, exams, "sis_system_id", best=fix)
     if terms is not None:
         cal = small_side(terms.select(F.col("term_id").alias("_t_id"), "term_start_date"))
         out = out.join(cal, F.col("term_id") == F.col("_t_id"), "left")
