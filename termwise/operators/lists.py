@@ -118,26 +118,38 @@ def ordered_lists(
     slots = [f"k{j}_{k}" for j, s in enumerate(specs) for k in range(len(s.order))]
     probe = df.select(*[o.alias(f"k{j}_{k}") for j, s in enumerate(specs) for k, o in enumerate(s.order)]).schema
     slot_type = {f.name: f.dataType for f in probe.fields}
+    fields = ["li", *slots, "v"]
     tagged = []
+    matched = []
+    entry_type = None
     for i, spec in enumerate(specs):
-        fields = [F.lit(i).alias("li")]
+        cols = [F.lit(i).alias("li")]
         for j in range(len(specs)):
             for k in range(len(specs[j].order)):
                 name = f"k{j}_{k}"
                 col = specs[j].order[k] if j == i else F.lit(None)
-                fields.append(col.cast(slot_type[name]).alias(name))
-        fields.append(value.cast("string").alias("v"))
+                cols.append(col.cast(slot_type[name]).alias(name))
+        cols.append(value.cast("string").alias("v"))
+        e = F.struct(*cols)
+        if entry_type is None:
+            entry_type = df.select(e.alias("e")).schema["e"].dataType
         w = spec.weight if spec.weight is not None else weight
         w = F.lit(1).cast("long") if w is None else w.cast("long")
-        tagged.append(F.when(spec.when & value.isNotNull(), F.struct(F.struct(*fields).alias("e"), w.alias("w"))))
+        hit = F.coalesce(spec.when & value.isNotNull(), F.lit(False))
+        matched.append(hit)
+        tagged.append(F.when(hit, F.struct(e.alias("e"), w.alias("w"))))
+    # A row in no list still yields one placeholder (NULL entry), which keeps its
+    # group; all other rows yield exactly their entries. The NULL slots left by
+    # ``when`` are dropped right after the explode, a plain generated predicate.
+    none = ~F.greatest(*matched) if len(matched) > 1 else ~matched[0]
+    placeholder = F.struct(F.lit(None).cast(entry_type).alias("e"), F.lit(0).cast("long").alias("w"))
+    tagged.append(F.when(none, placeholder))
 
-    # One row per (input row, list); a row outside every list still yields a row
-    # with NULL fields, which keeps its group. Grouping on flat columns keeps the
-    # partial aggregation in generated code.
-    fields = ["li", *slots, "v"]
     item = F.col("_item")
-    exploded = df.select(*keys, F.explode(F.array(*tagged)).alias("_item")).select(
-        *keys, *[item["e"][c].alias(c) for c in fields], item["w"].alias("_w")
+    exploded = (
+        df.select(*keys, F.explode(F.array(*tagged)).alias("_item"))
+        .filter(item.isNotNull())
+        .select(*keys, *[item["e"][c].alias(c) for c in fields], item["w"].alias("_w"))
     )
     counted = exploded.groupBy(*keys, *fields).agg(F.sum("_w").alias("n"))
     entry = F.struct(*[F.col(c) for c in fields], F.col("n").alias("n"))
