@@ -140,3 +140,20 @@ def test_hot_group_lists_stay_exact_and_bounded(spark):
     assert len(history[1].encode()) <= 4000 and history[1].startswith("ART1010, ART1010") and history[1].endswith(", ...")
     load = {r["sfrstcr_pidm"]: r["term_registered_credits"] for r in registration.term_credit_load(e).collect()}
     assert load[1] == Decimal("90000.000")
+
+
+def test_cohort_reads_only_the_target_term(spark):
+    from termwise.plans import records
+    from termwise.sources.tables import read_table
+
+    root = data_dir("sf0.001")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        enrolled = jobs._enrolled(spark, root)
+        text = plan_text(records.entering_cohort(enrolled, read_table(spark, root, "sgbstdn")))
+        assert "EqualTo(sfrstcr_term_code,202140)" in text
+        # The scan that finds the latest effective term carries no status filter.
+        scans = [line for line in text.split("\n") if "FileScan parquet [sgbstdn_pidm" in line]
+        assert any("sgbstdn_stst_code" not in s for s in scans)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
