@@ -343,3 +343,52 @@ def test_corrected_profile_keeps_one_identity_and_header(spark):
     fixed = collect_dicts(cohort.incoming_cohort_profile(inp, Rules(corrected=True)))
     assert [(r["student_id"], r["initial_reg_date"]) for r in fixed] == [("D1", dt.date(2021, 4, 1))]
     assert len(collect_dicts(cohort.incoming_cohort_profile(inp))) == 4
+
+
+def test_current_identity_keeps_rows_without_change_indicator(spark):
+    ident = table(spark, "spriden", [
+        {"spriden_pidm": 1, "spriden_id": "D1", "spriden_first_name": "Ana", "spriden_last_name": "Ruiz"},
+        {"spriden_pidm": 1, "spriden_id": "D0", "spriden_first_name": "Ana", "spriden_last_name": "Diaz", "spriden_change_ind": "N"},
+        {"spriden_pidm": 2, "spriden_id": None, "spriden_change_ind": "I"},
+    ])
+    assert [(r["spriden_pidm"], r["spriden_id"], r["spriden_last_name"]) for r in collect_dicts(cohort.current_identity(ident))] == [(1, "D1", "Ruiz")]
+
+
+def test_pell_flag_repeats_per_offer_unless_corrected(spark):
+    people = spark.createDataFrame([(1,), (2,), (3,)], "student_pidm long")
+    awards = table(spark, "rpratrm", [
+        {"rpratrm_pidm": 1, "rpratrm_period": "202140", "rpratrm_fund_code": "FPELL", "rpratrm_offer_amt": Decimal("100.00")},
+        {"rpratrm_pidm": 1, "rpratrm_period": "202140", "rpratrm_fund_code": "FPELL", "rpratrm_offer_amt": Decimal("50.00")},
+        {"rpratrm_pidm": 2, "rpratrm_period": "202140", "rpratrm_fund_code": "FPELL", "rpratrm_offer_amt": Decimal("0.00")},
+        {"rpratrm_pidm": 2, "rpratrm_period": "202040", "rpratrm_fund_code": "FPELL", "rpratrm_offer_amt": Decimal("90.00")},
+        {"rpratrm_pidm": 3, "rpratrm_period": "202140", "rpratrm_fund_code": "LOAN", "rpratrm_offer_amt": Decimal("90.00")},
+        {"rpratrm_pidm": 3, "rpratrm_period": "202140", "rpratrm_fund_code": "FPELL", "rpratrm_offer_amt": None},
+    ])
+    got = sorted((r["student_pidm"], r["pell_award"]) for r in cohort.pell_award_flag(people, awards).collect())
+    assert got == [(1, "Y"), (1, "Y"), (2, "N"), (3, "N")]
+    fixed = sorted((r["student_pidm"], r["pell_award"]) for r in cohort.pell_award_flag(people, awards, Rules(corrected=True)).collect())
+    assert fixed == [(1, "Y"), (2, "N"), (3, "N")]
+
+
+def test_schedule_block_rows_per_assignment(spark):
+    people = spark.createDataFrame([(1,), (2,)], "student_pidm long")
+    blocks = table(spark, "sfrblpa", [
+        {"sfrblpa_pidm": 1, "sfrblpa_term_code": "202140", "sfrblpa_blck_code": "B2"},
+        {"sfrblpa_pidm": 1, "sfrblpa_term_code": "202140", "sfrblpa_blck_code": "B1"},
+        {"sfrblpa_pidm": 2, "sfrblpa_term_code": "202120", "sfrblpa_blck_code": "B9"},
+    ])
+    got = sorted((r["student_pidm"], r["block_code"] or "") for r in cohort.schedule_block(people, blocks).collect())
+    assert got == [(1, "B1"), (1, "B2"), (2, "")]
+    fixed = sorted((r["student_pidm"], r["block_code"] or "") for r in cohort.schedule_block(people, blocks, Rules(corrected=True)).collect())
+    assert fixed == [(1, "B1"), (2, "")]
+
+
+def test_program_name_and_first_registration_day(spark):
+    snap = spark.createDataFrame([("202140", 1, "UG", "SC", "F", "P1"), ("202140", 2, "UG", "SC", "F", None)],
+                                 "term_code string, student_pidm long, levl_code string, coll_code string, styp_code string, program string")
+    programs = table(spark, "smrprle", [{"smrprle_program": "P1", "smrprle_program_desc": "Biology BS", "smrprle_curr_ind": "Y"},
+                                        {"smrprle_program": "P1", "smrprle_program_desc": "Biology (old)", "smrprle_curr_ind": "N"}])
+    headers = table(spark, "sfbetrm", [{"sfbetrm_pidm": 1, "sfbetrm_term_code": "202140", "sfbetrm_initial_reg_date": dt.datetime(2021, 4, 1, 23, 59)},
+                                       {"sfbetrm_pidm": 1, "sfbetrm_term_code": "202120", "sfbetrm_initial_reg_date": dt.datetime(2020, 11, 1)}])
+    got = {r["student_pidm"]: (r["program_desc"], r["initial_reg_date"]) for r in collect_dicts(cohort.program_and_registration(snap, programs, headers))}
+    assert got == {1: ("Biology BS", dt.date(2021, 4, 1)), 2: (None, None)}
