@@ -18,6 +18,7 @@ The multiplication is applied as a weight, without building the pairs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -547,8 +548,11 @@ def cohort_retention(enrolled: DataFrame, history: DataFrame, rules: Rules = DEF
     counts = joined.groupBy("cohort_term").agg(
         F.count(F.lit(1)).alias("cohort_size"), F.count("_a_pidm").alias("retained")
     )
-    rate = F.round(F.col("retained").cast("decimal(20,0)") / F.col("cohort_size").cast("decimal(20,0)"), 4)
-    return counts.select("cohort_term", "cohort_size", "retained", rate.cast("decimal(7,4)").alias("retention_rate"))
+    # Share rounded half up to four decimals with integer arithmetic only, so no
+    # intermediate rounding can move a value across a half-way point.
+    scaled = F.expr("(2 * retained * 10000 + cohort_size) div (2 * cohort_size)")
+    rate = (scaled.cast("decimal(18,0)") * F.lit(Decimal("0.0001"))).cast("decimal(7,4)")
+    return counts.select("cohort_term", "cohort_size", "retained", rate.alias("retention_rate"))
 
 
 COHORT_RETENTION_SQL = (
@@ -559,7 +563,7 @@ members AS (SELECT DISTINCT term_code, student_pidm FROM flagged
             WHERE term_code LIKE '%40' AND styp_code = 'F' AND fterm_ind = 'Y'),
 attended AS (SELECT DISTINCT sfrstcr_term_code, sfrstcr_pidm FROM enrolled WHERE stvrsts_incl_sect_enrl = 'Y')
 SELECT m.term_code AS cohort_term, count(*) AS cohort_size, count(a.sfrstcr_pidm) AS retained,
-       CAST(round(CAST(count(a.sfrstcr_pidm) AS DECIMAL(20,0)) / CAST(count(*) AS DECIMAL(20,0)), 4) AS DECIMAL(7,4)) AS retention_rate
+       CAST(CAST((2 * count(a.sfrstcr_pidm) * 10000 + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(7,4)) AS retention_rate
 FROM members m
 LEFT JOIN attended a ON a.sfrstcr_pidm = m.student_pidm
  AND a.sfrstcr_term_code = CAST(CAST(substr(m.term_code, 1, 4) AS INTEGER) + 1 AS VARCHAR) || substr(m.term_code, 5, 2)
