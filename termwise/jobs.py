@@ -16,7 +16,7 @@ from termwise.config import DEFAULT, Rules
 from termwise.plans import cohort, comments, demographics, holds, records, registration, roster, scores
 from termwise.sources import lookups
 from termwise.sources.loads import load_registrations, load_test_scores
-from termwise.sources.tables import output_path, read_table, save_table
+from termwise.sources.tables import output_path, read_optional, read_table, save_table
 from termwise.streaming import registrations as streams
 
 
@@ -313,3 +313,62 @@ def registration_stream_enrolled_pairs(spark: SparkSession, root: str) -> DataFr
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return cohort.cohort_retention(_enrolled(spark, root), read_table(spark, root, "sgbstdn"))
+
+
+# ---------------------------------------------------------------- cohort reports from a site's tables
+
+
+def cohort_inputs(spark: SparkSession, root: str) -> cohort.CohortInputs:
+    """Cohort report inputs from a folder: the core tables plus whichever optional sources it holds.
+
+    Term, college and residency names come from their code tables when present,
+    else from the warehouse fact ``student_term_level`` when that is present.
+    Sources that are absent leave their report columns NULL.
+    """
+    opt = {n: read_optional(spark, root, n) for n in (
+        "sortest", "sorhsch", "spriden", "sfbetrm", "smrprle", "shrlgpa", "spbpers", "gorprac", "gorrace",
+        "rpratrm", "stvresd", "sfrblpa", "supplemental", "stvterm", "stvcoll", "student_term_level",
+    )}
+    facts = opt["student_term_level"]
+
+    def names(table: str, derive):
+        if opt[table] is not None:
+            return opt[table]
+        return derive(facts) if facts is not None else None
+
+    return cohort.CohortInputs(
+        regs=read_table(spark, root, "sfrstcr"),
+        statuses=read_table(spark, root, "stvrsts"),
+        sections=read_table(spark, root, "ssbsect"),
+        history=read_table(spark, root, "sgbstdn"),
+        holds=read_table(spark, root, "sprhold"),
+        hold_types=read_table(spark, root, "stvhldd"),
+        comments=read_table(spark, root, "shrtmcm"),
+        tests=opt["sortest"],
+        schools=opt["sorhsch"],
+        identity=opt["spriden"],
+        headers=opt["sfbetrm"],
+        programs=opt["smrprle"],
+        gpa_hours=opt["shrlgpa"],
+        person_info=opt["spbpers"],
+        race_rows=opt["gorprac"],
+        race_names=opt["gorrace"],
+        awards=opt["rpratrm"],
+        residency_names=names("stvresd", lookups.residency_names),
+        blocks=opt["sfrblpa"],
+        supplemental=opt["supplemental"],
+        term_names=names("stvterm", lookups.term_names),
+        college_names=names("stvcoll", lookups.college_names),
+    )
+
+
+def cohort_term_summary(spark: SparkSession, root: str) -> DataFrame:
+    return cohort.cohort_term_summary(cohort_inputs(spark, root))
+
+
+def incoming_cohort_profile(spark: SparkSession, root: str) -> DataFrame:
+    return cohort.incoming_cohort_profile(cohort_inputs(spark, root))
+
+
+def incoming_cohort_profile_corrected(spark: SparkSession, root: str) -> DataFrame:
+    return cohort.incoming_cohort_profile(cohort_inputs(spark, root), Rules(corrected=True))

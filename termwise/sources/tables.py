@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Read a table if the folder has it, else None (for sources a site may not keep)."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException:
+        return None
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in names}
 

@@ -29,3 +29,30 @@ def test_test_score_load_quarantines_unreadable_text(spark):
     assert typed.count() == read_table(spark, root, "sortest").count()
     bad = {r["sortest_test_score"] for r in quarantined.collect()}
     assert "NS" in bad and all(v.strip() for v in bad)
+
+
+def test_cohort_jobs_use_optional_sources_when_present(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from termwise import jobs
+
+    root = data_dir("sf0.001")
+    site = tempfile.mkdtemp(prefix="run-site-")
+    for name in ("sfrstcr", "stvrsts", "ssbsect", "sgbstdn", "sprhold", "stvhldd", "shrtmcm", "student_term_level"):
+        os.symlink(os.path.join(root, f"{name}.parquet"), os.path.join(site, f"{name}.parquet"))
+    members = [r["student_pidm"] for r in jobs.cohort_credit_load(spark, root).collect()]
+    # Made-up identity rows for the test: one current row per cohort member.
+    ident = pa.table({
+        "spriden_pidm": pa.array(members, pa.int64()),
+        "spriden_id": [f"T{p}" for p in members],
+        "spriden_first_name": ["Test"] * len(members),
+        "spriden_last_name": ["Person"] * len(members),
+        "spriden_change_ind": pa.array([None] * len(members), pa.string()),
+    })
+    pq.write_table(ident, os.path.join(site, "spriden.parquet"))
+    rows = jobs.incoming_cohort_profile_corrected(spark, site).collect()
+    assert len(rows) == len(members)
+    assert {r["student_id"] for r in rows} == {f"T{p}" for p in members}
+    assert all(r["first_name"] == "Test" for r in rows)
+    assert all(r["stvterm_desc"] is not None for r in rows) and all(r["race_desc"] == "Unknown" for r in rows)
