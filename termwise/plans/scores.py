@@ -9,7 +9,7 @@ shrinks a person with very many attempts before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -196,7 +196,7 @@ SELECT sorhsch_pidm, hs_gpa FROM (
 """
 
 
-def index_score(act: "F.Column", hs_gpa: "F.Column") -> "F.Column":
+def index_score(act: Column, hs_gpa: Column) -> Column:
     """ACT composite plus ten times the GPA, exact, rounded half away from zero to one decimal."""
     gpa = numeric_text(hs_gpa, EXACT_GPA_TYPE)
     return F.round(act.cast(EXACT_GPA_TYPE) + F.lit(10) * gpa, 1).cast("decimal(12,1)")
