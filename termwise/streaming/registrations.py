@@ -33,8 +33,16 @@ from termwise.sources.schemas import SCHEMAS
 from termwise.sources.tables import new_version
 
 
+# Files per micro-batch: a backlog (such as the first run over years of extracts)
+# is drained in bounded batches rather than one batch holding everything.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def registration_stream(
-    spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Registration rows as a stream of appended files, with the declared schema."""
     reader = spark.readStream.schema(SCHEMAS["sfrstcr"])
