@@ -4,25 +4,54 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-# Largest lookup side, in rows, that joins broadcast it instead of shuffling.
+# Largest side, in rows and in bytes of its values, that joins broadcast instead of shuffling.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+
+# Bytes per value of fixed-width types; strings and binaries are measured.
+_FIXED_WIDTH = {
+    T.BooleanType: 1,
+    T.ByteType: 1,
+    T.ShortType: 2,
+    T.IntegerType: 4,
+    T.DateType: 4,
+    T.FloatType: 4,
+    T.LongType: 8,
+    T.DoubleType: 8,
+    T.TimestampType: 8,
+    T.TimestampNTZType: 8,
+    T.DecimalType: 16,
+}
+
+
+def _width(field: T.StructField) -> Column:
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+    return F.lit(_FIXED_WIDTH.get(type(field.dataType), 16))
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows whose values take at most ``max_bytes``.
+
+    One job reads at most ``max_rows + 1`` rows and measures them: strings by
+    their UTF-8 length, other values by their fixed width, plus a per-row overhead.
+    """
+    width = sum((_width(f) for f in df.schema.fields), F.lit(16))
+    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
+    return stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
 
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its size in rows and bytes.
 
     The check reads no more than ``max_rows + 1`` rows of the already projected
-    and filtered side. Beyond the bound the side is returned unmarked, and the
+    and filtered side. Beyond either bound the side is returned unmarked, and the
     join falls back to a shuffle join planned by Spark (with AQE skew handling).
     """
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def match_flag(

@@ -157,3 +157,12 @@ def test_cohort_reads_only_the_target_term(spark):
         assert any("sgbstdn_stst_code" not in s for s in scans)
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_broadcast_check_bounds_bytes_too(spark):
+    from termwise.operators.joins import is_small
+
+    wide = spark.createDataFrame([(i, "x" * 1000) for i in range(10)], "k long, note string")
+    assert is_small(wide, max_rows=10, max_bytes=20_000)
+    assert not is_small(wide, max_rows=10, max_bytes=5_000)
+    assert not is_small(wide, max_rows=9)
