@@ -166,3 +166,33 @@ def test_broadcast_check_bounds_bytes_too(spark):
     assert is_small(wide, max_rows=10, max_bytes=20_000)
     assert not is_small(wide, max_rows=10, max_bytes=5_000)
     assert not is_small(wide, max_rows=9)
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.integers(1, 3), st.sampled_from(["A", "B", None]), st.sampled_from(["1010", "2010", None]),
+                  st.sampled_from(["x", "yy", "zé", None]), st.integers(1, 3)),
+        max_size=25,
+    ),
+    budget=st.integers(5, 40),
+)
+def test_ordered_lists_match_python(spark, rows, budget):
+    df = spark.createDataFrame(rows, "g int, cat string, numb string, v string, w int")
+    specs = [
+        ListSpec("a", F.col("cat") == "A", (F.col("numb"),)),
+        ListSpec("ab", F.col("cat").isin("A", "B"), (), budget, weight=F.col("w")),
+    ]
+    got = {r["g"]: (r["a"], r["ab"]) for r in ordered_lists(df, ["g"], F.col("v"), specs).collect()}
+
+    def key_nulls_first(x):
+        return (x is not None, x or "")
+
+    want = {}
+    for g in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == g]
+        a = sorted(((r[2], r[3]) for r in mine if r[1] == "A" and r[3] is not None),
+                   key=lambda t: (key_nulls_first(t[0]), t[1].encode()))
+        ab = sorted((r[3] for r in mine for _ in range(r[4]) if r[1] in ("A", "B") and r[3] is not None), key=str.encode)
+        want[g] = (", ".join(v for _, v in a) or None, reference_truncate(ab, budget) if ab else None)
+    assert got == want
