@@ -196,3 +196,14 @@ def test_ordered_lists_match_python(spark, rows, budget):
         ab = sorted((r[3] for r in mine for _ in range(r[4]) if r[1] in ("A", "B") and r[3] is not None), key=str.encode)
         want[g] = (", ".join(v for _, v in a) or None, reference_truncate(ab, budget) if ab else None)
     assert got == want
+
+
+def test_hold_series_month_path_equals_explicit_instants(spark):
+    from termwise.plans import holds
+    from termwise.sources.tables import read_table
+
+    for name in ("sf0.001", "odd"):
+        h, t = read_table(spark, data_dir(name), "sprhold"), read_table(spark, data_dir(name), "stvhldd")
+        generated = holds.active_holds_series(h, t, months=("2016-03", "2021-11"))
+        listed = holds.active_holds_series(h, t, instants=holds.month_starts("2016-03", "2021-11"))
+        assert sorted(map(tuple, generated.collect())) == sorted(map(tuple, listed.collect()))
