@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from termwise.operators.joins import small_side
 from termwise.plans.scores import typed_test_scores, unreadable_test_scores
-from termwise.sources.tables import read_table, save_table
+from termwise.sources.schemas import SCHEMAS
+from termwise.sources.tables import read_latest, read_table, save_table
 
 LOAD_STATUS = "load_status"
 VALID = "valid"
@@ -38,6 +39,15 @@ def load_registrations(spark: SparkSession, root: str, out_dir: str) -> tuple[Da
     return valid, quarantined
 
 
+def read_registration_load(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The latest registration load: (valid rows, quarantined rows), partition-pruned by status."""
+    written = read_latest(spark, f"{out_dir}/sfrstcr")
+    columns = SCHEMAS["sfrstcr"].fieldNames()
+    valid = written.filter(F.col(LOAD_STATUS) == VALID).select(*columns)
+    quarantined = written.filter(F.col(LOAD_STATUS) == QUARANTINE).select(*columns)
+    return valid, quarantined
+
+
 TYPED_REGISTRATION_LOAD_SQL = """
 SELECT r.* FROM sfrstcr r WHERE r.sfrstcr_rsts_code IN (SELECT stvrsts_code FROM stvrsts)
 """

@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from oracle import data_dir
-from termwise.sources.loads import load_registrations, load_test_scores
+from termwise.sources.loads import load_registrations, load_test_scores, read_registration_load
 from termwise.sources.tables import read_latest, read_table
 
 
@@ -17,6 +17,9 @@ def test_registration_load_partitions_and_replaces(spark):
         assert valid.count() + quarantined.count() == total
     assert quarantined.filter("sfrstcr_rsts_code IN ('RE','RW','AU','WL','DD','DW','WD','CN')").count() == 0
     assert read_latest(spark, os.path.join(out, "sfrstcr")).count() == total
+    again_valid, again_quarantined = read_registration_load(spark, out)
+    assert again_valid.count() == valid.count() and again_quarantined.count() == quarantined.count()
+    assert again_valid.columns == valid.columns
     versions = sorted(os.listdir(os.path.join(out, "sfrstcr")))
     assert len([v for v in versions if v.startswith("v=")]) == 2
     parts = os.listdir(os.path.join(out, "sfrstcr", versions[-1], "load_status=valid"))
