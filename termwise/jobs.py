@@ -372,3 +372,7 @@ def incoming_cohort_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def incoming_cohort_profile_corrected(spark: SparkSession, root: str) -> DataFrame:
     return cohort.incoming_cohort_profile(cohort_inputs(spark, root), Rules(corrected=True))
+
+
+def enrollment_headcount(spark: SparkSession, root: str) -> DataFrame:
+    return roster.enrollment_headcount(build_roster(spark, root, Rules(corrected=True)))

@@ -213,3 +213,22 @@ WHERE a.term_id BETWEEN '201540' AND '202040' AND a.is_registered = TRUE AND a.p
 
 ENROLLMENT_ROSTER_SQL = _roster_sql(False)
 ENROLLMENT_ROSTER_CORRECTED_SQL = _roster_sql(True)
+
+
+def enrollment_headcount(roster: DataFrame) -> DataFrame:
+    """Registered headcount per term, level, current college and ethnicity.
+
+    Built on the corrected roster (one row per kept fact row); a student counts
+    once per group. The distinct count runs as a two-level aggregate with
+    partial aggregation, so no group is collected whole.
+    """
+    return roster.groupBy("term_id", "level_id", F.col("college_id1").alias("college_id"), "Ethnicity").agg(
+        F.countDistinct("StudentID").alias("headcount")
+    )
+
+
+ENROLLMENT_HEADCOUNT_SQL = (
+    "SELECT term_id, level_id, college_id1 AS college_id, Ethnicity, count(DISTINCT StudentID) AS headcount FROM ("
+    + ENROLLMENT_ROSTER_CORRECTED_SQL
+    + ") GROUP BY ALL\n"
+)
