@@ -95,22 +95,18 @@ def expand_entries(entries: Column, sep: str = ", ") -> Column:
     return F.when(F.size(entries) > 0, joined)
 
 
-def ordered_lists(
+def ordered_entries(
     df: DataFrame,
     keys: list[str],
     value: Column,
     specs: list[ListSpec],
-    sep: str = ", ",
-    keep_empty_groups: bool = True,
     weight: Column | None = None,
 ) -> DataFrame:
-    """One row per distinct ``keys`` of ``df`` with one string column per spec.
+    """One row per distinct ``keys`` with ``entries``: the sorted, counted list entries of the group.
 
-    Each list holds ``value`` of the rows where ``spec.when`` is true, ordered by
-    ``spec.order`` then the value, repeats kept. Groups with no contributing
-    rows are kept with NULL lists unless ``keep_empty_groups`` is false.
-    ``weight`` (a count column) makes each input row stand for that many rows;
-    a spec's own ``weight`` overrides it for that list.
+    Each entry is a struct (list index, sort keys, value, count). This is the
+    shuffled, pre-aggregated form of the lists; ``render_lists`` turns it into
+    strings. Groups with no contributing rows get an empty array.
     """
     # Order keys of different lists may differ in type; give every list its own
     # slots, typed like its keys and NULL in other lists' entries, so all entries
@@ -151,11 +147,14 @@ def ordered_lists(
         .filter(item.isNotNull())
         .select(*keys, *[item["e"][c].alias(c) for c in fields], item["w"].alias("_w"))
     )
+    # Grouping on flat columns keeps the partial aggregation in generated code.
     counted = exploded.groupBy(*keys, *fields).agg(F.sum("_w").alias("n"))
     entry = F.struct(*[F.col(c) for c in fields], F.col("n").alias("n"))
-    grouped = counted.groupBy(*keys).agg(F.array_sort(F.collect_list(F.when(F.col("li").isNotNull(), entry))).alias("entries"))
-    if not keep_empty_groups:
-        grouped = grouped.filter(F.size("entries") > 0)
+    return counted.groupBy(*keys).agg(F.array_sort(F.collect_list(F.when(F.col("li").isNotNull(), entry))).alias("entries"))
+
+
+def render_lists(grouped: DataFrame, keys: list[str], specs: list[ListSpec], sep: str = ", ") -> DataFrame:
+    """Turn the sorted ``entries`` of each group into one string column per spec."""
 
     def of_list(i: int):
         return lambda x: x["li"] == F.lit(i)
@@ -168,6 +167,29 @@ def ordered_lists(
     return grouped.select(*keys, *outs)
 
 
+def ordered_lists(
+    df: DataFrame,
+    keys: list[str],
+    value: Column,
+    specs: list[ListSpec],
+    sep: str = ", ",
+    keep_empty_groups: bool = True,
+    weight: Column | None = None,
+) -> DataFrame:
+    """One row per distinct ``keys`` of ``df`` with one string column per spec.
+
+    Each list holds ``value`` of the rows where ``spec.when`` is true, ordered by
+    ``spec.order`` then the value, repeats kept. Groups with no contributing
+    rows are kept with NULL lists unless ``keep_empty_groups`` is false.
+    ``weight`` (a count column) makes each input row stand for that many rows;
+    a spec's own ``weight`` overrides it for that list.
+    """
+    grouped = ordered_entries(df, keys, value, specs, weight)
+    if not keep_empty_groups:
+        grouped = grouped.filter(F.size("entries") > 0)
+    return render_lists(grouped, keys, specs, sep)
+
+
 def distinct_sorted_list(col: Column, sep: str = ", ") -> Column:
     """Aggregate: distinct non-NULL values in ascending binary order, joined; NULL if none.
 
