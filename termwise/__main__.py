@@ -12,17 +12,23 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from termwise import jobs
 from termwise.sources.tables import save_table
 
 
 def job_names() -> list[str]:
+    """Public functions of ``termwise.jobs`` taking (spark, root) and returning a DataFrame."""
+
+    def is_job(fn) -> bool:
+        sig = inspect.signature(fn)
+        return list(sig.parameters) == ["spark", "root"] and sig.return_annotation in ("DataFrame", DataFrame)
+
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_") and list(inspect.signature(fn).parameters) == ["spark", "root"]
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and is_job(fn)
     )
 
 

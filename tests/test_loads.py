@@ -59,3 +59,13 @@ def test_cohort_jobs_use_optional_sources_when_present(spark):
     assert {r["student_id"] for r in rows} == {f"T{p}" for p in members}
     assert all(r["first_name"] == "Test" for r in rows)
     assert all(r["stvterm_desc"] is not None for r in rows) and all(r["race_desc"] == "Unknown" for r in rows)
+
+
+def test_command_line_lists_every_job():
+    from termwise import jobs
+    from termwise.__main__ import job_names
+
+    names = job_names()
+    assert {"enrollment_roster", "incoming_cohort_profile", "registration_stream_credit_load", "cohort_retention"} <= set(names)
+    assert "build_roster" not in names and "cohort_inputs" not in names
+    assert all(callable(getattr(jobs, n)) for n in names)
