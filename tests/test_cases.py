@@ -392,3 +392,11 @@ def test_program_name_and_first_registration_day(spark):
                                        {"sfbetrm_pidm": 1, "sfbetrm_term_code": "202120", "sfbetrm_initial_reg_date": dt.datetime(2020, 11, 1)}])
     got = {r["student_pidm"]: (r["program_desc"], r["initial_reg_date"]) for r in collect_dicts(cohort.program_and_registration(snap, programs, headers))}
     assert got == {1: ("Biology BS", dt.date(2021, 4, 1)), 2: (None, None)}
+
+
+def test_rules_reject_a_target_term_outside_the_year_range():
+    import pytest
+
+    with pytest.raises(ValueError):
+        Rules(target_term="202240")
+    assert Rules(target_term="202240", last_year="2022").target_term == "202240"

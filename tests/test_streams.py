@@ -52,3 +52,17 @@ def test_enrolled_pairs_stream_appends_each_pair_once(spark):
     want = registration.enrolled_person_terms(registration.enrolled_courses(read_table(spark, root, "sfrstcr"), statuses))
     assert len(got) == len(set(got))
     assert sorted(got) == sorted(map(tuple, want.collect()))
+
+
+def test_compacting_twice_keeps_the_current_values(spark):
+    root = data_dir("sf0.001")
+    src, files = split_source(root, 2)
+    work = tempfile.mkdtemp(prefix="run-out-")
+    statuses = read_table(spark, root, "stvrsts")
+    for path, part in files:
+        pq.write_table(part, path)
+    streams.start_credit_load(streams.registration_stream(spark, src, max_files_per_trigger=1), statuses, f"{work}/out", f"{work}/ck").awaitTermination()
+    before = sorted(map(tuple, streams.read_credit_load(spark, f"{work}/out").collect()))
+    streams.compact_credit_load(spark, f"{work}/out")
+    streams.compact_credit_load(spark, f"{work}/out")
+    assert sorted(map(tuple, streams.read_credit_load(spark, f"{work}/out").collect())) == before
