@@ -110,7 +110,7 @@ def _frequent(docs: DataFrame, counts: DataFrame, total: int) -> Frequent:
     return found
 
 
-def score_texts(docs: DataFrame, prior: float = 200.0) -> DataFrame:
+def score_texts(docs: DataFrame, prior: float = 500.0) -> DataFrame:
     """Score all rows of ``docs`` (doc_id, text, held_out), learning from those not held out.
 
     Gives doc_id, held_out, n_tokens (words and one end), n_known (tokens seen in training), train_tokens,
