@@ -29,8 +29,10 @@ from termwise.sources.tables import materialize
 END, START = np.uint64(0xE0D), np.uint64(0x57A)
 # A word with more than this share of all tokens is frequent; there are at most as many as its inverse.
 FREQUENT_SHARE = 1 / 256
-SHARD_TOKENS = 3_000_000
-SENT_TOKENS = 3_000_000
+SHARD_TOKENS = 2_500_000
+SENT_TOKENS = 1_000_000
+# Tokens that are looked up in a shard's trie at a time.
+ASKED_TOKENS = 250_000
 # How a shard sends its sums: the model's score, log10(c + 1), known tokens.
 SENT_SUMS = (np.float32, np.float64, np.float32)
 
@@ -179,7 +181,7 @@ def score_texts(docs: DataFrame, prior: float = 500.0) -> DataFrame:
         parts = {c: [np.frombuffer(x, t) for x in table.column(c).to_pylist()] for c, t in columns.items()}
         sizes = np.concatenate(parts["size"])
         base = np.cumsum(sizes) - sizes
-        sender = np.concatenate([s.astype(np.int64) + b for s, b in zip(parts["sender"], base)])
+        sender = np.concatenate([(s + b).astype(np.int32) for s, b in zip(parts["sender"], base)])
         token = np.concatenate([np.repeat(t, r) for t, r in zip(parts["token"], parts["repeat"])])
         before, train = np.concatenate(parts["before"]), np.concatenate(parts["train"])[sender]
         words_, rank = np.unique(token, return_inverse=True)
@@ -194,7 +196,9 @@ def score_texts(docs: DataFrame, prior: float = 500.0) -> DataFrame:
         trie = NgramTrie.build(words_, np.log10(alone), owner, pair & np.uint64(0xFFFFFFFF), np.log10(times + alone[owner]))
         with tempfile.TemporaryDirectory() as folder:
             trie.save(path := os.path.join(folder, "trie"))
-            gain = NgramTrie.open(path).weights(token, before, math.log10(prior / space))
+            trie = NgramTrie.open(path)
+            asked = range(0, len(token), ASKED_TOKENS)
+            gain = np.concatenate([trie.weights(token[i : i + ASKED_TOKENS], before[i : i + ASKED_TOKENS], math.log10(prior / space)) for i in asked])
         own = rare[rank]
         count = counted[rank[own]]
         size = int(sizes.sum())
