@@ -41,7 +41,7 @@ def course_code(subject: Column, number: Column) -> Column:
 
 def cut_text(col: Column, start: int, remove: str) -> Column:
     """Text from a 1-based character position on, with every ``remove`` taken out; '' -> NULL."""
-    return F.nullif(F.replace(F.substring(col, start, 1 << 30), F.lit(remove), F.lit("")), F.lit(""))
+    return F.nullif(F.replace(F.substr(col, F.lit(start)), F.lit(remove), F.lit("")), F.lit(""))
 
 
 def recode(col: Column, mapping: dict[str, str], fallback: Column | None = None) -> Column:
@@ -59,8 +59,3 @@ def first_match(rules: list[tuple[Column, str]], default: str | None) -> Column:
     for cond, value in rules:
         out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
     return out.otherwise(F.lit(default))
-
-
-def flag_yn(cond: Column) -> Column:
-    """``'Y'`` when the condition is true, else ``'N'`` (NULL counts as false)."""
-    return F.when(cond, F.lit("Y")).otherwise(F.lit("N"))

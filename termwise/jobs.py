@@ -11,12 +11,13 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termwise.config import DEFAULT, Rules
 from termwise.plans import cohort, comments, demographics, holds, records, registration, roster, scores
-from termwise.sources import lookups
+from termwise.sources import compact, lookups
 from termwise.sources.loads import load_registrations, load_test_scores
-from termwise.sources.tables import output_path, read_optional, read_table, save_table
+from termwise.sources.tables import materialize, output_path, read_optional, read_table, save_table
 from termwise.streaming import registrations as streams
 
 
@@ -137,13 +138,13 @@ def student_term_snapshot_named(spark: SparkSession, root: str) -> DataFrame:
     facts = read_table(spark, root, "student_term_level")
     snap = records.student_term_snapshot(_enrolled(spark, root), read_table(spark, root, "sgbstdn"))
     return records.named_snapshot(
-        snap, lookups.term_names(facts), lookups.level_names(spark), lookups.college_names(facts)
+        snap, materialize(lookups.term_names(facts)), lookups.level_names(spark), materialize(lookups.college_names(facts))
     )
 
 
 def term_residency(spark: SparkSession, root: str) -> DataFrame:
     facts = read_table(spark, root, "student_term_level")
-    return records.term_residency(read_table(spark, root, "sgbstdn"), lookups.residency_names(facts))
+    return records.term_residency(read_table(spark, root, "sgbstdn"), materialize(lookups.residency_names(facts)))
 
 
 # ---------------------------------------------------------------- holds
@@ -253,12 +254,13 @@ def registered_population(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_roster(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
-    """The roster plan, not yet written."""
+    """The roster plan, not yet written. Term start dates come from the folder's ``term`` calendar, if it has one."""
     return roster.enrollment_roster(
         read_table(spark, root, "student_term_level"),
         read_table(spark, root, "student"),
         read_table(spark, root, "prospect_exam"),
         rules,
+        terms=read_optional(spark, root, "term"),
     )
 
 
@@ -289,14 +291,20 @@ def cohort_course_lists(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream_dir(spark: SparkSession, name: str, root: str) -> str:
     """Output and checkpoint folder of a stream, one per source folder so sources never mix."""
-    key = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:16]
+    place = root.rstrip("/") if ":/" in root else os.path.abspath(root)
+    key = hashlib.sha1(place.encode("utf-8")).hexdigest()[:16]
     return output_path(spark, f"streams/{name}/{key}")
 
 
+def _registration_files(root: str) -> str:
+    """A pattern for the registration table as a stream source, which may be one file or a folder of part files."""
+    return f"{root.rstrip('/')}/sfrstcr.parque[t]"
+
+
 def registration_stream_credit_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the credit-load stream over every registration file available now; return the current table."""
     base = _stream_dir(spark, "registration_stream_credit_load", root)
-    regs = streams.registration_stream(spark, root, "sfrstcr.parquet")
+    regs = streams.registration_stream(spark, _registration_files(root))
     q = streams.start_credit_load(regs, read_table(spark, root, "stvrsts"), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return streams.read_credit_load(spark, f"{base}/out")
@@ -305,7 +313,7 @@ def registration_stream_credit_load(spark: SparkSession, root: str) -> DataFrame
 def registration_stream_enrolled_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Run the enrolled-pairs stream over every registration file available now; return the pairs."""
     base = _stream_dir(spark, "registration_stream_enrolled_pairs", root)
-    regs = streams.registration_stream(spark, root, "sfrstcr.parquet")
+    regs = streams.registration_stream(spark, _registration_files(root))
     q = streams.start_enrolled_pairs(regs, read_table(spark, root, "stvrsts"), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return streams.read_enrolled_pairs(spark, f"{base}/out")
@@ -318,6 +326,25 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- cohort reports from a site's tables
 
 
+def _from_compact(tables: dict[str, DataFrame | None]) -> None:
+    """Fill sources that a folder lacks from its compact extracts, where it has those."""
+    parts = {
+        "person_record": {"shrlgpa": compact.gpa_hours, "spbpers": compact.person_info, "gorprac": compact.race_rows, "supplemental": compact.supplemental},
+        "term_record": {"sfbetrm": compact.headers, "rpratrm": compact.awards, "sfrblpa": compact.blocks},
+        "code_names": {
+            "stvterm": lambda t: compact.names(t, "stvterm", "stvterm_code", "stvterm_desc"),
+            "stvcoll": lambda t: compact.names(t, "stvcoll", "stvcoll_code", "stvcoll_desc"),
+            "stvresd": lambda t: compact.names(t, "stvresd", "stvresd_code", "stvresd_desc"),
+            "gorrace": lambda t: compact.names(t, "gorrace", "gorrace_race_cde", "gorrace_desc"),
+            "smrprle": lambda t: compact.names(t, "smrprle", "smrprle_program", "smrprle_program_desc", "smrprle_curr_ind"),
+        },
+    }
+    for extract, sources in parts.items():
+        for name, derive in sources.items():
+            if tables[name] is None and tables[extract] is not None:
+                tables[name] = derive(tables[extract])
+
+
 def cohort_inputs(spark: SparkSession, root: str) -> cohort.CohortInputs:
     """Cohort report inputs from a folder: the core tables plus whichever optional sources it holds.
 
@@ -328,7 +355,9 @@ def cohort_inputs(spark: SparkSession, root: str) -> cohort.CohortInputs:
     opt = {n: read_optional(spark, root, n) for n in (
         "sortest", "sorhsch", "spriden", "sfbetrm", "smrprle", "shrlgpa", "spbpers", "gorprac", "gorrace",
         "rpratrm", "stvresd", "sfrblpa", "supplemental", "stvterm", "stvcoll", "student_term_level",
+        "person_record", "term_record", "code_names",
     )}
+    _from_compact(opt)
     facts = opt["student_term_level"]
 
     def names(table: str, derive):
@@ -340,7 +369,7 @@ def cohort_inputs(spark: SparkSession, root: str) -> cohort.CohortInputs:
         regs=read_table(spark, root, "sfrstcr"),
         statuses=read_table(spark, root, "stvrsts"),
         sections=read_table(spark, root, "ssbsect"),
-        history=read_table(spark, root, "sgbstdn"),
+        history=read_table(spark, root, "sgbstdn").dropDuplicates(["sgbstdn_pidm", "sgbstdn_term_code_eff"]),
         holds=read_table(spark, root, "sprhold"),
         hold_types=read_table(spark, root, "stvhldd"),
         comments=read_table(spark, root, "shrtmcm"),
@@ -374,5 +403,47 @@ def incoming_cohort_profile_corrected(spark: SparkSession, root: str) -> DataFra
     return cohort.incoming_cohort_profile(cohort_inputs(spark, root), Rules(corrected=True))
 
 
+def current_identity(spark: SparkSession, root: str) -> DataFrame:
+    return cohort.current_identity(read_table(spark, root, "spriden"))
+
+
+def earned_hours(spark: SparkSession, root: str) -> DataFrame:
+    return cohort.earned_hours(compact.gpa_hours(read_table(spark, root, "person_record")), "shrlgpa_pidm")
+
+
+def pell_award_flag(spark: SparkSession, root: str, rules: Rules = Rules()) -> DataFrame:
+    people = cohort.cohort_people(_enrolled(spark, root), read_table(spark, root, "sgbstdn"), rules).select("student_pidm")
+    return cohort.pell_award_flag(people, compact.awards(read_table(spark, root, "term_record")), rules)
+
+
+def schedule_block(spark: SparkSession, root: str, rules: Rules = Rules()) -> DataFrame:
+    """Block assignments of the target term."""
+    rows = compact.blocks(read_table(spark, root, "term_record")).filter(F.col("sfrblpa_term_code") == rules.target_term)
+    return rows.select("sfrblpa_pidm", F.col("sfrblpa_blck_code").alias("block_code"))
+
+
+def race_from_codes(spark: SparkSession, root: str) -> DataFrame:
+    persons = read_table(spark, root, "person_record")
+    people = persons.select(F.col("pidm").alias("student_pidm")).distinct()
+    names = compact.names(read_table(spark, root, "code_names"), "gorrace", "gorrace_race_cde", "gorrace_desc")
+    return demographics.race_from_codes(people, "student_pidm", compact.person_info(persons), compact.race_rows(persons), names)
+
+
+def first_generation(spark: SparkSession, root: str) -> DataFrame:
+    """First-generation status of everyone with a student record, from the flags of the person dimension."""
+    people = read_table(spark, root, "sgbstdn").select("sgbstdn_pidm").distinct()
+    flag = F.col("is_first_generation")
+    known = read_table(spark, root, "student").groupBy(F.col("sis_system_id").alias("_pidm")).agg(
+        F.when(F.max(flag), "Y").when(F.max(~flag), "N").alias("first_gen")
+    )
+    return people.join(known, F.col("sgbstdn_pidm") == F.col("_pidm"), "left").select("sgbstdn_pidm", "first_gen")
+
+
+def program_and_registration(spark: SparkSession, root: str) -> DataFrame:
+    snapshot = records.student_term_snapshot(_enrolled(spark, root), read_table(spark, root, "sgbstdn"))
+    programs = compact.names(read_table(spark, root, "code_names"), "smrprle", "smrprle_program", "smrprle_program_desc", "smrprle_curr_ind")
+    return cohort.program_and_registration(snapshot, programs, compact.headers(read_table(spark, root, "term_record")))
+
+
 def enrollment_headcount(spark: SparkSession, root: str) -> DataFrame:
     return roster.enrollment_headcount(build_roster(spark, root, Rules(corrected=True)))

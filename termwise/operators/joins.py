@@ -1,4 +1,4 @@
-"""Join operators: checked broadcasts, as-of joins, match flags and tall-to-wide."""
+"""Join operators: checked broadcasts, as-of joins and tall-to-wide."""
 
 from __future__ import annotations
 
@@ -36,40 +36,23 @@ def _width(field: T.StructField) -> Column:
 def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows whose values take at most ``max_bytes``.
 
-    One job reads at most ``max_rows + 1`` rows and measures them: strings by
+    Every task counts and measures its own rows, and sends one row: strings by
     their UTF-8 length, other values by their fixed width, plus a per-row overhead.
     """
     width = sum((_width(f) for f in df.schema.fields), F.lit(16))
-    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
     return stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
 
 
 def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its size in rows and bytes.
 
-    The check reads no more than ``max_rows + 1`` rows of the already projected
-    and filtered side. Beyond either bound the side is returned unmarked, and the
+    The check aggregates the already projected and filtered side. Beyond either bound the side is returned unmarked, and the
     join falls back to a shuffle join planned by Spark (with AQE skew handling).
     """
     return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
-def match_flag(
-    left: DataFrame,
-    right: DataFrame,
-    cond: Column,
-    name: str,
-    marker: str,
-) -> DataFrame:
-    """Left join, then ``name`` = 'Y' where a right row matched, else 'N'.
-
-    Not a semi-join: each matching right row repeats the left row, as a plain
-    left join does. ``marker`` is a right-side column that is never NULL.
-    """
-    joined = left.join(right, cond, "left")
-    return joined.withColumn(name, F.when(F.col(marker).isNotNull(), F.lit("Y")).otherwise(F.lit("N")))
-
-
 def asof_join(
     probe: DataFrame,
     history: DataFrame,
@@ -125,8 +108,3 @@ def widen_by_code(
 def row_number_by(df: DataFrame, keys: list[str], order: list[Column], name: str = "rowrank") -> DataFrame:
     """Number rows 1, 2, ... within each group in the given order."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-
-
-def top_one_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the first row of each group in the given order (planned as a group limit)."""
-    return row_number_by(df, keys, order, "_rn").filter(F.col("_rn") == 1).drop("_rn")

@@ -53,40 +53,20 @@ def truncate_entries(entries: Column, max_bytes: int, sep: str = ", ") -> Column
 
     total = F.aggregate(entries, F.lit(0).cast("long"), lambda acc, x: acc + x["n"] * width(x)) - F.lit(sep_bytes)
 
-    init = F.struct(
-        F.lit(0).cast("long").alias("t"),
-        F.lit(0).alias("i"),
-        F.lit(-1).alias("stop_i"),
-        F.lit(0).cast("long").alias("stop_m"),
-    )
+    # One fold builds the kept text; it never grows past the budget, and nothing is added once a value has not fitted.
+    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("used"), F.lit(False).alias("full"))
 
     def step(acc: Column, x: Column) -> Column:
-        fit = F.least(x["n"], F.greatest(F.lit(0).cast("long"), F.floor((F.lit(budget) - acc["t"]) / width(x)).cast("long")))
-        stopped = acc["stop_i"] >= 0
-        return F.when(
-            stopped,
-            F.struct(acc["t"].alias("t"), (acc["i"] + 1).alias("i"), acc["stop_i"].alias("stop_i"), acc["stop_m"].alias("stop_m")),
-        ).otherwise(
-            F.when(
-                fit < x["n"],
-                F.struct((acc["t"] + fit * width(x)).alias("t"), (acc["i"] + 1).alias("i"), acc["i"].alias("stop_i"), fit.alias("stop_m")),
-            ).otherwise(
-                F.struct((acc["t"] + x["n"] * width(x)).alias("t"), (acc["i"] + 1).alias("i"), F.lit(-1).alias("stop_i"), F.lit(0).cast("long").alias("stop_m"))
-            )
+        room = F.floor((F.lit(budget) - acc["used"]) / width(x)).cast("long")
+        fit = F.when(acc["full"], F.lit(0).cast("long")).otherwise(F.least(x["n"], F.greatest(F.lit(0).cast("long"), room)))
+        return F.struct(
+            F.concat(acc["text"], F.repeat(F.concat(x["v"], F.lit(sep)), fit.cast("int"))).alias("text"),
+            (acc["used"] + fit * width(x)).alias("used"),
+            (acc["full"] | (fit < x["n"])).alias("full"),
         )
 
-    cut = F.aggregate(entries, init, step)
-    copies = F.transform(
-        entries,
-        lambda x, i: F.array_repeat(
-            x["v"],
-            F.when(i < cut["stop_i"], x["n"]).when(i == cut["stop_i"], cut["stop_m"]).otherwise(F.lit(0)).cast("int"),
-        ),
-    )
-    kept = F.nullif(F.array_join(F.flatten(copies), sep), F.lit(""))
-    return F.when(total <= F.lit(max_bytes), expand_entries(entries, sep)).otherwise(
-        F.concat_ws(sep, kept, F.lit(TRUNCATION_MARK))
-    )
+    kept = F.aggregate(entries, start, step, lambda acc: F.concat(acc["text"], F.lit(TRUNCATION_MARK)))
+    return F.when(total <= F.lit(max_bytes), expand_entries(entries, sep)).otherwise(kept)
 
 
 def expand_entries(entries: Column, sep: str = ", ") -> Column:

@@ -28,7 +28,7 @@ from termwise.functions.terms import day_of
 from termwise.operators.joins import is_small, small_side
 from termwise.operators.lists import ListSpec, ordered_lists
 from termwise.plans import comments, demographics, holds, registration, scores
-from termwise.plans.records import PAIRS_CTES, entering_cohort, entering_cohorts_all_terms, first_term_flag, student_term_snapshot
+from termwise.plans.records import entering_cohort, entering_cohorts_all_terms, first_term_flag, student_term_snapshot
 from termwise.plans.registration import ENROLLED, enrolled_courses
 from termwise.sources.tables import materialize
 
@@ -219,11 +219,11 @@ def cohort_term_summary(inp: CohortInputs, rules: Rules = DEFAULT, cohort: Cohor
         "initial_reg_date",
         "term_registered_credits",
         "hrs_earned",
+        "ap_courses",
         "registration_holds",
         "graduation_holds",
         "hold_description",
         "waitlisted",
-        "ap_courses",
         "engl_registered",
         "math_registered",
         "fye_registered",
@@ -253,12 +253,7 @@ def _attach_names(out: DataFrame, inp: CohortInputs, rules: Rules) -> DataFrame:
 def _attach_identity(out: DataFrame, inp: CohortInputs, members: DataFrame, corrected: bool = False) -> DataFrame:
     if inp.identity is None:
         return out.select("*", _null("student_id", "string"), _null("first_name", "string"), _null("last_name", "string"))
-    ident = _restrict(inp.identity.filter(F.col("spriden_change_ind").isNull()), "spriden_pidm", members).select(
-        "spriden_pidm",
-        F.col("spriden_id").alias("student_id"),
-        F.col("spriden_first_name").alias("first_name"),
-        F.col("spriden_last_name").alias("last_name"),
-    )
+    ident = current_identity(_restrict(inp.identity, "spriden_pidm", members))
     if corrected:
         # One identity per person: the least ID among current rows.
         first = F.min(F.struct("student_id", "first_name", "last_name"))
@@ -271,6 +266,8 @@ def _attach_registration(out: DataFrame, inp: CohortInputs, rules: Rules, member
         progs = inp.programs.filter(F.col("smrprle_curr_ind") == "Y").select(
             F.col("smrprle_program").alias("_prog"), F.col("smrprle_program_desc").alias("_prog_desc")
         )
+        if rules.corrected:
+            progs = progs.groupBy("_prog").agg(F.min("_prog_desc").alias("_prog_desc"))
         out = out.join(progs, F.col("program") == F.col("_prog"), "left")
         out = out.drop("program").withColumnRenamed("_prog_desc", "program")
     else:
@@ -304,9 +301,16 @@ def earned_hours(gpa_hours: DataFrame, key: str, gpa_type: str = "I") -> DataFra
 
 
 def current_identity(identity: DataFrame) -> DataFrame:
-    """Current ID and name of each person: the identity row without a change indicator."""
-    return identity.filter(F.col("spriden_change_ind").isNull()).select(
-        "spriden_pidm", "spriden_id", "spriden_first_name", "spriden_last_name"
+    """Current IDs and names of each person: the distinct identity rows without a change indicator."""
+    return (
+        identity.filter(F.col("spriden_change_ind").isNull())
+        .select(
+            "spriden_pidm",
+            F.col("spriden_id").alias("student_id"),
+            F.col("spriden_first_name").alias("first_name"),
+            F.col("spriden_last_name").alias("last_name"),
+        )
+        .distinct()
     )
 
 
@@ -487,38 +491,6 @@ _COHORT_CTE = """,
 cohort AS (SELECT DISTINCT student_pidm FROM flagged WHERE term_code = '202140' AND styp_code = 'F' AND fterm_ind = 'Y')
 """
 
-COHORT_CREDIT_LOAD_SQL = (
-    registration.WITH_ENROLLED
-    + PAIRS_CTES
-    + _COHORT_CTE
-    + """
-SELECT c.student_pidm, CAST(sum(e.sfrstcr_credit_hr) AS DECIMAL(17,3)) AS term_registered_credits,
-       CASE WHEN sum(e.sfrstcr_credit_hr) >= 12 THEN 'FT' ELSE 'PT' END AS ft_pt_ind
-FROM cohort c
-LEFT JOIN enrolled e ON e.sfrstcr_pidm = c.student_pidm AND e.stvrsts_incl_sect_enrl = 'Y' AND e.sfrstcr_term_code = '202140'
-GROUP BY c.student_pidm
-"""
-)
-
-COHORT_COURSE_LISTS_SQL = (
-    registration.WITH_ENROLLED_SECTIONS
-    + PAIRS_CTES
-    + _COHORT_CTE
-    + """
-SELECT c.student_pidm,
-  string_agg(r.code, ', ' ORDER BY r.numb, r.code) FILTER (WHERE r.subj = 'ENGL') AS engl_registered,
-  string_agg(r.code, ', ' ORDER BY r.numb, r.code) FILTER (WHERE r.subj = 'MATH') AS math_registered,
-  string_agg(r.code, ', ' ORDER BY r.numb, r.code) FILTER (WHERE r.subj = 'SSC' OR (r.subj = 'BUS' AND r.numb = '1050')
-        OR (r.subj IN ('MUSC', 'ART', 'THTR', 'DNC') AND r.numb = '1001')) AS fye_registered,
-  string_agg(r.code, ', ' ORDER BY r.subj, r.numb, r.code) FILTER (WHERE r.subj NOT IN ('ENGL', 'MATH', 'SSC')
-        AND r.code NOT IN ('BUS1050', 'MUSC1001', 'ART1001', 'THTR1001', 'DNC1001')) AS oth_registered
-FROM cohort c
-LEFT JOIN rows r ON r.sfrstcr_pidm = c.student_pidm AND r.stvrsts_incl_sect_enrl = 'Y' AND r.sfrstcr_term_code = '202140'
-GROUP BY c.student_pidm
-"""
-)
-
-
 def next_term_same_season(term: Column) -> Column:
     """The term one year later in the same season: ``202140`` -> ``202240``."""
     year = F.substring(term, 1, 4).try_cast("int")
@@ -553,20 +525,3 @@ def cohort_retention(enrolled: DataFrame, history: DataFrame, rules: Rules = DEF
     scaled = F.expr("(2 * retained * 10000 + cohort_size) div (2 * cohort_size)")
     rate = (scaled.cast("decimal(18,0)") * F.lit(Decimal("0.0001"))).cast("decimal(7,4)")
     return counts.select("cohort_term", "cohort_size", "retained", rate.alias("retention_rate"))
-
-
-COHORT_RETENTION_SQL = (
-    registration.WITH_ENROLLED
-    + PAIRS_CTES
-    + """,
-members AS (SELECT DISTINCT term_code, student_pidm FROM flagged
-            WHERE term_code LIKE '%40' AND styp_code = 'F' AND fterm_ind = 'Y'),
-attended AS (SELECT DISTINCT sfrstcr_term_code, sfrstcr_pidm FROM enrolled WHERE stvrsts_incl_sect_enrl = 'Y')
-SELECT m.term_code AS cohort_term, count(*) AS cohort_size, count(a.sfrstcr_pidm) AS retained,
-       CAST(CAST((2 * count(a.sfrstcr_pidm) * 10000 + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(7,4)) AS retention_rate
-FROM members m
-LEFT JOIN attended a ON a.sfrstcr_pidm = m.student_pidm
- AND a.sfrstcr_term_code = CAST(CAST(substr(m.term_code, 1, 4) AS INTEGER) + 1 AS VARCHAR) || substr(m.term_code, 5, 2)
-GROUP BY m.term_code
-"""
-)

@@ -58,15 +58,6 @@ def kept_attempts(tests: DataFrame) -> DataFrame:
     )
 
 
-_KEPT_SQL = f"""
-kept AS (
-  SELECT sortest_pidm,
-         CASE sortest_tesc_code WHEN 'A02N' THEN 'A02' WHEN 'ALEKSN' THEN 'ALEKS' ELSE sortest_tesc_code END AS sortest_tesc_code,
-         {_SCORE_SQL} AS sortest_test_score
-  FROM sortest WHERE sortest_tesc_code IN ('A02', 'A02N', 'A01', 'A05', 'CPTW', 'ALEKS', 'ALEKSN'))
-"""
-
-
 def best_test_scores(tests: DataFrame, nulls_last: bool = False) -> DataFrame:
     """Best score per person and folded test code.
 
@@ -79,21 +70,6 @@ def best_test_scores(tests: DataFrame, nulls_last: bool = False) -> DataFrame:
     return kept_attempts(tests).groupBy("sortest_pidm", "sortest_tesc_code").agg(best.alias("sortest_test_score"))
 
 
-BEST_TEST_SCORES_SQL = (
-    "WITH "
-    + _KEPT_SQL
-    + """
-SELECT sortest_pidm, sortest_tesc_code, sortest_test_score FROM (
-  SELECT *, row_number() OVER (PARTITION BY sortest_pidm, sortest_tesc_code ORDER BY sortest_test_score DESC NULLS FIRST) AS rn
-  FROM kept) WHERE rn = 1
-"""
-)
-
-BEST_TEST_SCORES_NULLS_LAST_SQL = (
-    "WITH " + _KEPT_SQL + "SELECT sortest_pidm, sortest_tesc_code, max(sortest_test_score) AS sortest_test_score FROM kept GROUP BY 1, 2\n"
-)
-
-
 def test_attempt_rank(tests: DataFrame) -> DataFrame:
     """Number each kept attempt within its person and folded code, best score first (NULLs first).
 
@@ -113,39 +89,9 @@ def test_attempt_rank(tests: DataFrame) -> DataFrame:
     return ranked.select(*keys, "sortest_test_score", F.explode(positions).alias("rowrank"))
 
 
-TEST_ATTEMPT_RANK_SQL = (
-    "WITH "
-    + _KEPT_SQL
-    + """
-SELECT *, CAST(row_number() OVER (PARTITION BY sortest_pidm, sortest_tesc_code ORDER BY sortest_test_score DESC NULLS FIRST) AS INTEGER) AS rowrank
-FROM kept
-"""
-)
-
-
 def test_score_profile(best: DataFrame) -> DataFrame:
     """Best scores turned wide: one row per person, one column per profile test."""
-    return widen_by_code(best, "sortest_pidm", "sortest_tesc_code", "sortest_test_score", C.TEST_COLUMNS).join(
-        best.select("sortest_pidm").distinct(), "sortest_pidm", "right"
-    )
-
-
-TEST_SCORE_PROFILE_SQL = (
-    "WITH "
-    + _KEPT_SQL
-    + """, best AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY sortest_pidm, sortest_tesc_code ORDER BY sortest_test_score DESC NULLS FIRST) AS rn
-    FROM kept) WHERE rn = 1)
-SELECT sortest_pidm,
-  max(sortest_test_score) FILTER (WHERE sortest_tesc_code = 'A05') AS act_score,
-  max(sortest_test_score) FILTER (WHERE sortest_tesc_code = 'A02') AS act_math,
-  max(sortest_test_score) FILTER (WHERE sortest_tesc_code = 'A01') AS act_english,
-  max(sortest_test_score) FILTER (WHERE sortest_tesc_code = 'CPTW') AS accuplacer_wri,
-  max(sortest_test_score) FILTER (WHERE sortest_tesc_code = 'ALEKS') AS aleks
-FROM best GROUP BY sortest_pidm
-"""
-)
+    return widen_by_code(best, "sortest_pidm", "sortest_tesc_code", "sortest_test_score", C.TEST_COLUMNS)
 
 
 def high_school_gpa_numeric(schools: DataFrame) -> DataFrame:
@@ -198,7 +144,8 @@ SELECT sorhsch_pidm, hs_gpa FROM (
 
 def index_score(act: Column, hs_gpa: Column) -> Column:
     """ACT composite plus ten times the GPA, exact, rounded half away from zero to one decimal."""
-    gpa = numeric_text(hs_gpa, EXACT_GPA_TYPE)
+    # Digits past the type's scale are cut, not rounded: they never lift a sum over a rounding boundary.
+    gpa = numeric_text(F.regexp_replace(hs_gpa, r"(\.[0-9]{8})[0-9]+", "$1"), EXACT_GPA_TYPE)
     return F.round(act.cast(EXACT_GPA_TYPE) + F.lit(10) * gpa, 1).cast("decimal(12,1)")
 
 
@@ -210,13 +157,3 @@ def admission_index(tests: DataFrame, schools: DataFrame) -> DataFrame:
     gpa = latest_high_school_gpa(schools).select(F.col("sorhsch_pidm").alias("pidm"), "hs_gpa")
     both = act.join(gpa, "pidm", "full_outer")
     return both.select("pidm", "act_score", "hs_gpa", index_score(F.col("act_score"), F.col("hs_gpa")).alias("index_score"))
-
-
-ADMISSION_INDEX_SQL = f"""
-WITH act AS (
-  SELECT sortest_pidm AS pidm, sortest_test_score AS act_score FROM ({BEST_TEST_SCORES_SQL}) b WHERE sortest_tesc_code = 'A05'),
-gpa AS (SELECT sorhsch_pidm AS pidm, hs_gpa FROM ({LATEST_HIGH_SCHOOL_GPA_SQL}) g)
-SELECT coalesce(a.pidm, g.pidm) AS pidm, a.act_score, g.hs_gpa,
-       CAST(round(CAST(a.act_score AS DECIMAL(18,8)) + 10 * {_GPA_SQL.format(t='DECIMAL(18,8)').replace('sorhsch_gpa', 'g.hs_gpa')}, 1) AS DECIMAL(12,1)) AS index_score
-FROM act a FULL OUTER JOIN gpa g ON a.pidm = g.pidm
-"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termwise.operators.joins import small_side
 from termwise.plans.scores import typed_test_scores, unreadable_test_scores
@@ -41,7 +42,8 @@ def load_registrations(spark: SparkSession, root: str, out_dir: str) -> tuple[Da
 
 def read_registration_load(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """The latest registration load: (valid rows, quarantined rows), partition-pruned by status."""
-    written = read_latest(spark, f"{out_dir}/sfrstcr")
+    schema = T.StructType([*SCHEMAS["sfrstcr"].fields, T.StructField(LOAD_STATUS, T.StringType())])
+    written = read_latest(spark, f"{out_dir}/sfrstcr", schema)
     columns = SCHEMAS["sfrstcr"].fieldNames()
     valid = written.filter(F.col(LOAD_STATUS) == VALID).select(*columns)
     quarantined = written.filter(F.col(LOAD_STATUS) == QUARANTINE).select(*columns)

@@ -201,6 +201,23 @@ SCHEMAS: dict[str, T.StructType] = {
     "stvcoll": _struct(("stvcoll_code", S), ("stvcoll_desc", S)),
     "stvresd": _struct(("stvresd_code", S), ("stvresd_desc", S)),
     "term": _struct(("term_id", S), ("term_start_date", D)),
+    # Compact extracts: several sources' rows as lists, one row per person, or per person and term.
+    "person_record": _struct(
+        ("pidm", L),
+        ("citz_code", S),
+        ("ethn_cde", S),
+        ("first_gen_student", S),
+        ("race_cdes", T.ArrayType(S)),
+        ("gpa_hours", T.ArrayType(_struct(("levl_code", S), ("gpa_type_ind", S), ("hours_earned", T.DecimalType(9, 3))))),
+    ),
+    "term_record": _struct(
+        ("pidm", L),
+        ("term_code", S),
+        ("initial_reg_date", TS),
+        ("aid_offers", T.ArrayType(_struct(("fund_code", S), ("offer_amt", T.DecimalType(11, 2))))),
+        ("blck_codes", T.ArrayType(S)),
+    ),
+    "code_names": _struct(("source", S), ("code", S), ("description", S), ("curr_ind", S), ("start_date", D)),
     # Key-value store of supplemental person attributes.
     "supplemental": _struct(
         ("table_name", S),

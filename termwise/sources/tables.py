@@ -30,17 +30,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """Read a table if the folder has it, else None (for sources a site may not keep)."""
+    """Read a table if the folder has it, else None (for sources a site may not keep). A table that is broken is an error."""
     try:
         return read_table(spark, root, name)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, root, n) for n in names}
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and tables that cut lineage.
 
@@ -54,10 +52,9 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="termwise-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
-    return path
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="termwise-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def output_path(spark: SparkSession, name: str) -> str:

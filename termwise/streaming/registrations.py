@@ -41,13 +41,13 @@ MAX_FILES_PER_TRIGGER = 1000
 def registration_stream(
     spark: SparkSession,
     source_dir: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Registration rows as a stream of appended files, with the declared schema."""
+    """Registration rows as a stream of appended files, with the declared schema.
+
+    ``source_dir`` is a folder of Parquet files, or a pattern that matches one file or folder.
+    """
     reader = spark.readStream.schema(SCHEMAS["sfrstcr"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
@@ -116,7 +116,9 @@ def _snapshot_and_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     )
     try:
         snaps = spark.read.parquet(f"{out_dir}/snapshots")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return changes
     upto = snaps.agg(F.max("upto")).first()[0]
     base = snaps.filter(F.col("upto") == upto).select(
@@ -128,12 +130,13 @@ def _snapshot_and_changes(spark: SparkSession, out_dir: str) -> DataFrame:
 def compact_credit_load(spark: SparkSession, out_dir: str) -> None:
     """Store the current values as a snapshot, so later reads skip the batches it covers.
 
-    The snapshot covers every batch written so far; nothing is deleted (old
-    batches are left to the site's retention policy). Safe to run while the
-    stream runs: batches written after it are read on top of it.
+    The snapshot covers every batch but the newest, which may still be being
+    written; nothing is deleted (old batches are left to the site's retention
+    policy). Safe to run while the stream runs: later batches are read on top of it.
     """
     rows = _snapshot_and_changes(spark, out_dir)
-    upto = rows.agg(F.max("batch_id")).first()[0]
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    upto = None if newest is None else rows.filter(F.col("batch_id") < newest).agg(F.max("batch_id")).first()[0]
     if upto is None:
         return
     current = _latest_values(rows.filter(F.col("batch_id") <= upto)).drop("_at")

@@ -318,14 +318,12 @@ def test_cohort_profile_corrected_has_one_row_per_member(spark):
     assert default["ft_pt_ind"] == "FT" and default["registration_holds"] is None
 
 
-def test_row_numbering_and_top_one(spark):
-    from termwise.operators.joins import row_number_by, top_one_per_group
+def test_row_numbering(spark):
+    from termwise.operators.joins import row_number_by
 
     df = spark.createDataFrame([(1, 5), (1, 9), (1, None), (2, 3)], "k int, v int")
     ranked = {(r["k"], r["v"]): r["rowrank"] for r in row_number_by(df, ["k"], [F.col("v").desc_nulls_first()]).collect()}
     assert ranked == {(1, None): 1, (1, 9): 2, (1, 5): 3, (2, 3): 1}
-    top = sorted(tuple(r) for r in top_one_per_group(df, ["k"], [F.col("v").desc_nulls_last()]).collect())
-    assert top == [(1, 9), (2, 3)]
 
 
 def test_attempt_rank_positions_cover_each_group(spark):
