@@ -23,7 +23,7 @@ from termwise.llm.samples import read
 
 # Items that one index holds; a larger test set is split over several indexes.
 INDEX_ITEMS = 2_048
-BLOCKS = 32
+BLOCKS = 64
 
 LEAK = T.ArrayType(
     T.StructType([T.StructField("item_id", T.LongType()), T.StructField("score", T.DoubleType()), T.StructField("question_overlap", T.DoubleType()), T.StructField("answer_overlap", T.DoubleType())])
@@ -95,6 +95,11 @@ class ItemIndex:
             return out
         text = w.rows[likely]
         chunk = base[text] + (likely - begin[text]) // step
+        # A term counts once in each step of a text, however often it stands there.
+        width = len(self.terms)
+        once = np.sort(chunk * width + at)
+        once = once[np.r_[True, once[1:] != once[:-1]]]
+        chunk, at = once // width, once % width
         starts = np.flatnonzero(np.r_[True, chunk[1:] != chunk[:-1]])
         sums = np.zeros((int(chunks.sum()) + 1, self.block_max.shape[1]), dtype=np.float32)
         sums[chunk[starts]] = np.add.reduceat(self.block_max[at], starts, axis=0)
