@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 
 from termwise.llm.arrays import mix64, texts, words
 from termwise.llm.samples import read
+from termwise.sources.tables import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -155,7 +156,8 @@ def mix(docs: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFrame, DataFram
     mix, with shard, slot, _turn, _source, _at, first_word and n_words. Documents without words have no pieces;
     repeated rows are packed one by one; an empty table gives an empty mix.
     """
-    placed, sources = _pack(docs.select("doc_id", "source", "size"), plan)
+    # Stored once, for three steps read the sizes, and counting words reads every text.
+    placed, sources = _pack(materialize(docs.select("doc_id", "source", "size")), plan)
     length = plan.block_words
     last = F.expr(f"(_at + size - 1) div {length}")
     parts = placed.filter(F.col("size") > 0).withColumn("_block", F.explode(F.sequence(F.expr(f"_at div {length}"), last)))
