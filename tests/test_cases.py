@@ -349,7 +349,7 @@ def test_current_identity_keeps_rows_without_change_indicator(spark):
         {"spriden_pidm": 1, "spriden_id": "D0", "spriden_first_name": "Ana", "spriden_last_name": "Diaz", "spriden_change_ind": "N"},
         {"spriden_pidm": 2, "spriden_id": None, "spriden_change_ind": "I"},
     ])
-    assert [(r["spriden_pidm"], r["spriden_id"], r["spriden_last_name"]) for r in collect_dicts(cohort.current_identity(ident))] == [(1, "D1", "Ruiz")]
+    assert [(r["spriden_pidm"], r["student_id"], r["last_name"]) for r in collect_dicts(cohort.current_identity(ident))] == [(1, "D1", "Ruiz")]
 
 
 def test_pell_flag_repeats_per_offer_unless_corrected(spark):
