@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.config import DEFAULT, Rules
-from termwise.plans import cohort, comments, demographics, holds, records, registration, roster, scores
+from termwise.plans import cohort, comments, demographics, holds, planning, records, registration, roster, scores
 from termwise.sources import compact, lookups
 from termwise.sources.loads import load_registrations, load_test_scores
 from termwise.sources.tables import materialize, output_path, read_optional, read_table, save_table
@@ -447,3 +447,35 @@ def program_and_registration(spark: SparkSession, root: str) -> DataFrame:
 
 def enrollment_headcount(spark: SparkSession, root: str) -> DataFrame:
     return roster.enrollment_headcount(build_roster(spark, root, Rules(corrected=True)))
+
+
+# ---------------------------------------------------------------- planning
+
+
+def course_demand(spark: SparkSession, root: str) -> DataFrame:
+    return planning.course_demand(*[read_table(spark, root, t) for t in ("sfrstcr", "stvrsts", "ssbsect")])
+
+
+def course_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return planning.course_overlap(*[read_table(spark, root, t) for t in ("sfrstcr", "stvrsts", "ssbsect")])
+
+
+def registration_pace(spark: SparkSession, root: str) -> DataFrame:
+    starts = compact.term_starts(read_table(spark, root, "code_names"))
+    return planning.registration_pace(_enrolled(spark, root), compact.headers(read_table(spark, root, "term_record")), starts)
+
+
+def entering_class_trend(spark: SparkSession, root: str) -> DataFrame:
+    return planning.entering_class_trend(
+        entering_cohorts_all_terms(spark, root),
+        _enrolled(spark, root),
+        admission_index(spark, root),
+        compact.awards(read_table(spark, root, "term_record")),
+        compact.supplemental(read_table(spark, root, "person_record")),
+        compact.names(read_table(spark, root, "code_names"), "stvterm", "stvterm_code", "stvterm_desc"),
+    )
+
+
+def unmatched_codes(spark: SparkSession, root: str) -> DataFrame:
+    tables = ("sfrstcr", "stvrsts", "ssbsect", "sgbstdn", "sprhold", "stvhldd", "person_record", "code_names")
+    return planning.unmatched_codes(*[read_table(spark, root, t) for t in tables])

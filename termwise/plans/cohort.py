@@ -487,16 +487,6 @@ def snapshot_with_flags(enrolled: DataFrame, history: DataFrame, rules: Rules =
     return first_term_flag(student_term_snapshot(enrolled, history, rules), history)
 
 
-_COHORT_CTE = """,
-cohort AS (SELECT DISTINCT student_pidm FROM flagged WHERE term_code = '202140' AND styp_code = 'F' AND fterm_ind = 'Y')
-"""
-
-def next_term_same_season(term: Column) -> Column:
-    """The term one year later in the same season: ``202140`` -> ``202240``."""
-    year = F.substring(term, 1, 4).try_cast("int")
-    return F.concat(F.lpad((year + 1).cast("string"), 4, "0"), F.substring(term, 5, 2))
-
-
 def cohort_retention(enrolled: DataFrame, history: DataFrame, rules: Rules = DEFAULT, season: str = "40") -> DataFrame:
     """Fall-to-fall retention of every entering cohort of the year range.
 

@@ -76,3 +76,9 @@ def names(codes: DataFrame, source: str, code: str, description: str, current: s
     rows = codes.filter((F.col("source") == source) & (F.col("curr_ind") == "Y")).dropDuplicates(["code"])
     columns = [F.col("code").alias(code), F.col("description").alias(description)]
     return rows.select(*columns, *([F.col("curr_ind").alias(current)] if current else []))
+
+
+def term_starts(codes: DataFrame) -> DataFrame:
+    """First day of each current term."""
+    rows = codes.filter((F.col("source") == "stvterm") & (F.col("curr_ind") == "Y")).dropDuplicates(["code"])
+    return rows.select(F.col("code").alias("term_code"), "start_date")

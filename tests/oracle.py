@@ -22,6 +22,9 @@ TABLES = [
     "student_term_level",
     "student",
     "prospect_exam",
+    "person_record",
+    "term_record",
+    "code_names",
 ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import collect_dicts, table
 from termwise.config import Rules
 from termwise.operators.lists import ListSpec, ordered_lists
-from termwise.plans import cohort, comments, demographics, holds, records, registration, roster, scores
+from termwise.plans import cohort, comments, demographics, holds, planning, records, registration, roster, scores
 
 STATUSES = [
     {"stvrsts_code": "RE", "stvrsts_desc": "Registered", "stvrsts_incl_sect_enrl": "Y", "stvrsts_wait_ind": "N"},
@@ -398,3 +398,21 @@ def test_rules_reject_a_target_term_outside_the_year_range():
     with pytest.raises(ValueError):
         Rules(target_term="202240")
     assert Rules(target_term="202240", last_year="2022").target_term == "202240"
+
+
+def test_entering_class_trend_by_hand(spark):
+    members = spark.createDataFrame([("202140", 1, "SC", "P"), ("202140", 2, "SC", "P"), ("202140", 3, None, "P")], "term_code string, student_pidm long, coll_code string, program string")
+    enrolled = spark.createDataFrame(
+        [("202140", 1, "1", Decimal(12), "Y"), ("202140", 2, "1", Decimal(3), "Y"), ("202140", 2, "2", Decimal(9), "N")],
+        "sfrstcr_term_code string, sfrstcr_pidm long, sfrstcr_crn string, sfrstcr_credit_hr decimal(7,3), stvrsts_incl_sect_enrl string",
+    )
+    index = spark.createDataFrame([(1, Decimal("50.5")), (2, None)], "pidm long, index_score decimal(12,1)")
+    offer = ("202140", "FPELL", Decimal(5))
+    awards = spark.createDataFrame([(1, *offer), (1, *offer), (2, "202140", "FPELL", Decimal(0))], "rpratrm_pidm long, rpratrm_period string, rpratrm_fund_code string, rpratrm_offer_amt decimal(11,2)")
+    first_gen = spark.createDataFrame([(1, "N"), (2, "Unknown")], "pidm long, value string")
+    names = spark.createDataFrame([("202140", "Fall 2021")], "stvterm_code string, stvterm_desc string")
+    got = sorted(map(tuple, planning.entering_class_trend(members, enrolled, index, awards, first_gen, names).collect()), key=str)
+    assert got == [
+        ("202140", "SC", "Fall 2021", 2, 50.5, 7.5, 0.5, 0.5, 0.0),
+        ("202140", None, "Fall 2021", 1, None, None, 0.0, 0.0, None),
+    ]
