@@ -21,6 +21,8 @@ from termwise.sources.tables import materialize
 
 BITS = 20
 LENGTHS = (4, 6)
+# Sorting the n-grams of a short run of texts takes less time and memory than sorting those of a long one.
+RUN_BYTES = 128 << 10
 
 
 def grams(t: Texts, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +81,7 @@ def train(sample: DataFrame, features: int = 4096, odds: float | None = None) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = np.zeros((2, 1 << BITS), dtype=np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, size=RUN_BYTES):
             at, bucket = grams(texts(batch.column("text")))
             label = batch.column("label").to_numpy(zero_copy_only=False)[at]
             for k in (0, 1):
@@ -101,7 +103,7 @@ def train(sample: DataFrame, features: int = 4096, odds: float | None = None) ->
     number[buckets] = np.arange(len(buckets))
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=RUN_BYTES):
             at, bucket = grams(texts(batch.column("text")), number >= 0)
             ends = np.searchsorted(at, np.arange(batch.num_rows + 1))
             found = number[bucket]
@@ -130,7 +132,7 @@ def document_toxicity(spark: SparkSession, folder: str, per_class: int = 4000, t
     model = train(sample_of_each_class(docs, labelled, "toxic", per_class), odds=odds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=RUN_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(texts(batch.column("text"))))], ["doc_id", "score"])
 
     scored = docs.mapInArrow(run, "doc_id long, score double")
