@@ -31,7 +31,13 @@ def sample_of_each_class(
     repeated key one row is kept.
     """
     once = labelled.filter(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(key).agg(F.max(label).alias("_label"))
-    order = Window.partitionBy("_label").orderBy(F.xxhash64(F.lit(11), key), key)
-    chosen = once.withColumn("_nth", F.row_number().over(order)).filter(F.col("_nth") <= per_class)
+    once = once.withColumn("_hash", F.xxhash64(F.lit(11), key)).withColumn("_range", F.shiftright("_hash", 48))
+    # Only the lowest ranges of hashes that together hold enough keys are sorted, so no task sorts a whole class.
+    before = Window.partitionBy("_label").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = once.groupBy("_label", "_range").agg(F.count(F.lit(1)).alias("_n")).withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    last = counts.filter(F.col("_before") < per_class).groupBy("_label").agg(F.max("_range").alias("_last"))
+    low = once.join(F.broadcast(last), "_label").filter(F.col("_range") <= F.col("_last"))
+    order = Window.partitionBy("_label").orderBy("_hash", key)
+    chosen = low.withColumn("_nth", F.row_number().over(order)).filter(F.col("_nth") <= per_class)
     rows = docs.select(key, "text").join(F.broadcast(chosen.select(key, "_label")), key)
     return rows.dropDuplicates([key]).withColumnRenamed("_label", "label")
