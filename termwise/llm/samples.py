@@ -31,7 +31,7 @@ def sample_of_each_class(
     repeated key one row is kept.
     """
     once = labelled.filter(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(key).agg(F.max(label).alias("_label"))
-    once = once.withColumn("_hash", F.xxhash64(F.lit(11), key)).withColumn("_range", F.shiftright("_hash", 48))
+    once = once.withColumn("_hash", F.xxhash64(F.lit(11), key)).withColumn("_range", F.shiftright("_hash", 52))
     # Only the lowest ranges of hashes that together hold enough keys are sorted, so no task sorts a whole class.
     before = Window.partitionBy("_label").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     counts = once.groupBy("_label", "_range").agg(F.count(F.lit(1)).alias("_n")).withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
