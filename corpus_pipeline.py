@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +18,28 @@ from termwise.sources.tables import output_path, save_table
 SHARDS = 24
 
 
+def keep_rows(docs: DataFrame, added: tuple[str, ...], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``choose`` keeps, with the columns of ``docs``, also those named like one that it adds."""
+    aside = {c: f"_own_{c}" for c in docs.columns if c.lower() in added}
+    kept = choose(docs.withColumnsRenamed(aside))
+    return kept.select(*[F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go."""
-    return predict(docs, learn_languages(docs)).filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    model = learn_languages(docs)
+    return keep_rows(docs, ("lang_pred", "score"), lambda rows: predict(rows, model).filter(F.col("lang_pred") != UNKNOWN))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
-    return one_of_each(docs).select(*docs.columns)
+    return one_of_each(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    return find_leaks(docs, read(spark, folder, "benchmark")).filter(F.size("leaks") == 0).select(*docs.columns)
+    items = read(spark, folder, "benchmark")
+    return keep_rows(docs, ("leaks",), lambda rows: find_leaks(rows, items).filter(F.size("leaks") == 0))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -194,7 +194,8 @@ def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     A document taken whole keeps its text as it is; of one taken in part, the text holds the taken
     runs of words and n_chars, if there is such a column, their length. Documents without words go.
     """
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    full = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), full)
     placed, pieces = mix(sized, plan)
     runs = pieces.groupBy("_source", "_at", "_turn").agg(
         F.sum("n_words").alias("_taken"), F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_runs")
@@ -203,8 +204,7 @@ def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     # Rows equal in ID, source and size are told apart by their number among equals.
     same = Window.partitionBy("doc_id", "source", "size")
     keys = keys.withColumn("_same", F.row_number().over(same.orderBy("_at"))).join(runs, ["_source", "_at"])
-    full = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    rows = sized.select("doc_id", "source", "size", full).withColumn("_same", F.row_number().over(same.orderBy(F.xxhash64("_row.text"))))
+    rows = sized.withColumn("_same", F.row_number().over(same.orderBy(F.xxhash64("_row.text"))))
     on = [rows[c].eqNullSafe(keys[c]) for c in ("doc_id", "source")] + [rows[c] == keys[c] for c in ("size", "_same")]
     both = rows.join(keys, on).select("_row.*", F.col("_row.text").alias("_text"), "_taken", "_runs", rows["size"].alias("_size"))
     part = F.when(F.col("_taken") < F.col("_size"), F.col("_runs"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termwise.llm.arrays import mix64, shingles, slices, texts, words
 from termwise.llm.components import connected
@@ -105,15 +106,20 @@ def _sets(batch: pa.RecordBatch, n: int):
     return rows, hashes, sizes, set_hashes(rows, hashes, batch.num_rows)
 
 
-def shingle_sets(docs: DataFrame, n: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id) of every row; equal sets have equal set_ids."""
+def shingle_sets(docs: DataFrame, n: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, n_shingles, set_id, and the columns in ``keep``) of every row; equal sets have equal set_ids."""
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *keep)
+    schema = T.StructType().add("doc_id", "long").add("n_shingles", "long").add("set_id", "long")
+    for name in keep:
+        schema.add(source.schema[name])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             _, _, sizes, ids = _sets(batch, n)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(ids.view(np.int64))], ["doc_id", "n_shingles", "set_id"])
+            columns = [batch.column("doc_id"), pa.array(sizes), pa.array(ids.view(np.int64)), *[batch.column(c) for c in keep]]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long")
+    return source.mapInArrow(run, schema)
 
 
 def _shared_signatures(docs: DataFrame, n: int, classes: Classes, total: int) -> DataFrame:
@@ -260,15 +266,15 @@ def _join_clusters(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFr
     return connected(materialize(links).select(F.col("set_id").alias("a"), F.col("root").alias("b"))).select(F.col("node").alias("set_id"), "root")
 
 
-def link_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
+def link_documents(docs: DataFrame, n: int = 4, percent: int = 85, keep: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
     Two documents link when 100 * shared >= ``percent`` * all of their distinct ``n``-word shingles; a
     text with fewer words is one shingle. component_id is the smallest doc_id reachable by links. Texts
     that are null, empty or blank link with nothing. A null doc_id stays null and never names a component
-    that has another. Repeated rows are all returned.
+    that has another. Repeated rows are all returned. Columns of ``docs`` named in ``keep`` follow.
     """
-    sized = materialize(shingle_sets(docs, n))
+    sized = materialize(shingle_sets(docs, n, keep))
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
     clusters = materialize(_clusters(_shared_signatures(docs, n, Classes(percent), total)))
     least = sized.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
@@ -277,8 +283,8 @@ def link_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     lowest = wanted.select("set_id", "doc_id").join(roots, "set_id").groupBy("root").agg(F.min("doc_id").alias("lowest"))
     named = roots.join(lowest, "root").select("set_id", "lowest")
     classes = least.join(named, "set_id", "left").select("set_id", F.coalesce("lowest", "doc_id").alias("component_id"))
-    full = sized.filter("n_shingles > 0").join(classes, "set_id").select("doc_id", "n_shingles", "component_id")
-    return full.unionByName(sized.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    full = sized.filter("n_shingles > 0").join(classes, "set_id").select("doc_id", "n_shingles", "component_id", *keep)
+    return full.unionByName(sized.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), *keep))
 
 
 def document_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,10 +293,19 @@ def document_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of each component the row with the smallest doc_id stays.
+    """The documents without near copies: of each component one row stays, one with the smallest doc_id.
 
-    Rows with a null doc_id stay, and rows that share a doc_id stay or go together.
+    Rows are told apart by doc_id and text, so a text that shares its doc_id with a copy is not lost with
+    it. Texts without words stay, and so do linked rows none of which has a doc_id.
     """
-    links = link_documents(docs.select("doc_id", "text"), n, percent)
-    gone = links.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    marked = docs.withColumn("_text_key", F.xxhash64("text"))
+    links = materialize(link_documents(marked, n, percent, ("_text_key",)).filter("n_shingles > 0 AND component_id IS NOT NULL"))
+    named = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    groups = links.groupBy("component_id").agg(F.min(F.when(named, F.col("_text_key"))).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    copies = links.join(groups.filter("_rows > 1"), "component_id").filter(~(named & (F.col("_text_key") == F.col("_first"))))
+    copies = copies.select(F.col("doc_id").alias("_id"), F.col("_text_key").alias("_key")).distinct()
+    kept = marked.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_anti")
+    # Rows that repeat both ID and text are few keys; only their rows are brought together.
+    repeated = links.filter(named).groupBy("doc_id", "_text_key").count().filter("count > 1").select("doc_id", "_text_key")
+    once = kept.join(repeated, ["doc_id", "_text_key"], "left_semi").dropDuplicates(["doc_id", "_text_key"])
+    return kept.join(repeated, ["doc_id", "_text_key"], "left_anti").unionByName(once).select(*[F.col(f"`{c}`") for c in docs.columns])

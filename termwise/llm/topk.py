@@ -76,6 +76,7 @@ def top_matches(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """For each query the ``k`` rows of highest inner product, ties to the smaller vec_id.
 
     Both inputs hold (vec_id long, codes array<long>). A row never matches a query of its own ID.
+    A repeated query counts once; a repeated row can match as often as it stands there.
     Rows and queries are dealt to blocks of bounded size, and every pair of blocks is one group.
     Scores must fit in 64 bits. Gives query_id, rank (from 1), vec_id and score.
     """
@@ -83,7 +84,7 @@ def top_matches(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     parts = max(1, math.ceil(queries.count() / QUERY_ROWS))
     deal = lambda n, name: F.pmod(F.xxhash64(F.lit(name), "vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = queries.select("vec_id", "codes", deal(parts, "query").alias("part")).withColumn("shard", every(shards))
+    left = queries.select("vec_id", "codes").distinct().select("vec_id", "codes", deal(parts, "query").alias("part")).withColumn("shard", every(shards))
     right = rows.select("vec_id", "codes", deal(shards, "row").alias("shard")).withColumn("part", every(parts))
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:

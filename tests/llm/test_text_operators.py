@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from termwise.llm import arrays, language_model, languages, leaks, mixing, near_copies, ngram_trie, quality, sharding, tokens, topk, toxicity, trie
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,12 +87,19 @@ def test_links_match_all_pairs(spark, docs, monkeypatch, n, percent, piece):
 
 
 def test_one_document_of_each_group_stays(spark, docs, empty):
-    kept = near_copies.one_of_each(docs)
+    kept = [r["doc_id"] for r in near_copies.one_of_each(docs).collect()]
     links = near_copies.link_documents(docs.select("doc_id", "text"), 5, 80).collect()
-    assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in links if r["doc_id"] in (None, r["component_id"])}
+    assert sorted(kept) == sorted({r["doc_id"] for r in links if r["doc_id"] == r["component_id"]})
     assert near_copies.one_of_each(empty).count() == 0
 
 
+def test_other_texts_under_a_repeated_id_stay(spark):
+    a, b = "one two three four five six seven", "a text of its own that nothing else repeats"
+    rows = [(5, a), (3, a), (5, b), (3, a), (7, None), (7, None), (None, a), (None, b), (None, "no other text has these few words")]
+    kept = near_copies.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a), (5, b), (7, None), (7, None), (None, rows[-1][1])], key=str)
+
+
 def test_set_join_over_a_tree_matches_all_pairs():
     rng = np.random.default_rng(1)
     for percent in (50, 85, 100):
@@ -293,3 +301,14 @@ def test_kernel_counts_shared_grams():
     found = languages.presence(arrays.texts(pa.array(["abc", "abd", "", None])))
     assert languages.kernel(found, found)[0, 0] == pytest.approx(1) and languages.kernel(found, found)[0, 2] == 0
     assert languages.kernel(found, found)[0, 1] == pytest.approx(3 / 6)
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, docs, tmp_path):
+    items = spark.createDataFrame([(1, "made up question of the test set?\nits answer")], "item_id long, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    named = docs.select("*", *[F.concat(F.lit("own "), "doc_id").alias(c) for c in ("score", "leaks", "size", "lang_pred")])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, named, str(tmp_path))
+        rows = out.filter("doc_id is not null").collect()
+        assert out.columns == named.columns and rows, name
+        assert all(r[c] == f"own {r['doc_id']}" for r in rows for c in ("score", "leaks", "size", "lang_pred")), name
