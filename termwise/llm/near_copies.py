@@ -305,7 +305,10 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     copies = links.join(groups.filter("_rows > 1"), "component_id").filter(~(named & (F.col("_text_key") == F.col("_first"))))
     copies = copies.select(F.col("doc_id").alias("_id"), F.col("_text_key").alias("_key")).distinct()
     kept = marked.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_anti")
-    # Rows that repeat both ID and text are few keys; only their rows are brought together.
-    repeated = links.filter(named).groupBy("doc_id", "_text_key").count().filter("count > 1").select("doc_id", "_text_key")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    repeated = materialize(links.filter(named).groupBy("doc_id", "_text_key").count().filter("count > 1").select("doc_id", "_text_key"))
+    if repeated.isEmpty():
+        return kept.select(*columns)
+    # Only rows that repeat both ID and text are brought together.
     once = kept.join(repeated, ["doc_id", "_text_key"], "left_semi").dropDuplicates(["doc_id", "_text_key"])
-    return kept.join(repeated, ["doc_id", "_text_key"], "left_anti").unionByName(once).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return kept.join(repeated, ["doc_id", "_text_key"], "left_anti").unionByName(once).select(*columns)
