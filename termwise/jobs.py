@@ -2,13 +2,14 @@
 
 The folder holds one ``<table>.parquet`` per table. Jobs that must write
 their result (the roster, the typed loads) write into the session's shared
-folder (``spark.checkpoint.dir``) and return the written table.
+folder (``spark.checkpoint.dir``) and return the written table. Jobs about one term or one instant also take ``rules``.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,20 +45,20 @@ def registered_course_lists(spark: SparkSession, root: str) -> DataFrame:
     return registration.registered_course_lists(_enrolled(spark, root), read_table(spark, root, "ssbsect"))
 
 
-def prior_course_lists(spark: SparkSession, root: str) -> DataFrame:
-    return registration.prior_course_lists(_enrolled(spark, root), read_table(spark, root, "ssbsect"))
+def prior_course_lists(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return registration.prior_course_lists(_enrolled(spark, root, rules), read_table(spark, root, "ssbsect"), rules)
 
 
 def prior_course_lists_all_terms(spark: SparkSession, root: str) -> DataFrame:
     return registration.prior_course_lists_all_terms(_enrolled(spark, root), read_table(spark, root, "ssbsect"))
 
 
-def waitlisted_courses(spark: SparkSession, root: str) -> DataFrame:
-    return registration.waitlisted_courses(_enrolled(spark, root), read_table(spark, root, "ssbsect"), all_subjects=False)
+def waitlisted_courses(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return registration.waitlisted_courses(_enrolled(spark, root, rules), read_table(spark, root, "ssbsect"), rules, all_subjects=False)
 
 
-def waitlisted_courses_all_subjects(spark: SparkSession, root: str) -> DataFrame:
-    return registration.waitlisted_courses(_enrolled(spark, root), read_table(spark, root, "ssbsect"), all_subjects=True)
+def waitlisted_courses_all_subjects(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return registration.waitlisted_courses(_enrolled(spark, root, rules), read_table(spark, root, "ssbsect"), rules, all_subjects=True)
 
 
 def truncated_course_history(spark: SparkSession, root: str) -> DataFrame:
@@ -122,8 +123,8 @@ def first_term_flag(spark: SparkSession, root: str) -> DataFrame:
     return records.first_term_flag(records.student_term_snapshot(_enrolled(spark, root), history), history)
 
 
-def entering_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return records.entering_cohort(_enrolled(spark, root), read_table(spark, root, "sgbstdn"))
+def entering_cohort(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return records.entering_cohort(_enrolled(spark, root, rules), read_table(spark, root, "sgbstdn"), rules)
 
 
 def entering_cohorts_all_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -142,16 +143,16 @@ def student_term_snapshot_named(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def term_residency(spark: SparkSession, root: str) -> DataFrame:
+def term_residency(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
     facts = read_table(spark, root, "student_term_level")
-    return records.term_residency(read_table(spark, root, "sgbstdn"), materialize(lookups.residency_names(facts)))
+    return records.term_residency(read_table(spark, root, "sgbstdn"), materialize(lookups.residency_names(facts)), rules)
 
 
 # ---------------------------------------------------------------- holds
 
 
-def holds_in_force(spark: SparkSession, root: str) -> DataFrame:
-    return holds.holds_in_force(read_table(spark, root, "sprhold"))
+def holds_in_force(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return holds.holds_in_force(read_table(spark, root, "sprhold"), rules.as_of)
 
 
 def hold_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -166,12 +167,12 @@ def hold_types_per_person(spark: SparkSession, root: str) -> DataFrame:
     return holds.hold_types_per_person(read_table(spark, root, "sprhold"), read_table(spark, root, "stvhldd"))
 
 
-def active_holds(spark: SparkSession, root: str) -> DataFrame:
-    return holds.active_holds(read_table(spark, root, "sprhold"), read_table(spark, root, "stvhldd"), corrected=False)
+def active_holds(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return holds.active_holds(read_table(spark, root, "sprhold"), read_table(spark, root, "stvhldd"), rules, corrected=False)
 
 
-def active_holds_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return holds.active_holds(read_table(spark, root, "sprhold"), read_table(spark, root, "stvhldd"), corrected=True)
+def active_holds_corrected(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return holds.active_holds(read_table(spark, root, "sprhold"), read_table(spark, root, "stvhldd"), rules, corrected=True)
 
 
 def active_holds_series(spark: SparkSession, root: str) -> DataFrame:
@@ -264,26 +265,26 @@ def build_roster(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> Data
     )
 
 
-def enrollment_roster(spark: SparkSession, root: str) -> DataFrame:
+def enrollment_roster(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
     """Build the roster and write it as a table partitioned by term (replaced on rerun)."""
-    return save_table(build_roster(spark, root), output_path(spark, "enrollment_roster"), ["term_id"])
+    return save_table(build_roster(spark, root, rules), output_path(spark, "enrollment_roster"), ["term_id"])
 
 
-def enrollment_roster_corrected(spark: SparkSession, root: str) -> DataFrame:
+def enrollment_roster_corrected(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
     """Build the corrected roster and write it as a table (replaced on rerun)."""
-    df = build_roster(spark, root, Rules(corrected=True))
+    df = build_roster(spark, root, replace(rules, corrected=True))
     return save_table(df, output_path(spark, "enrollment_roster_corrected"), ["term_id"])
 
 
 # ---------------------------------------------------------------- cohort
 
 
-def cohort_credit_load(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.cohort_credit_load(_enrolled(spark, root), read_table(spark, root, "sgbstdn"))
+def cohort_credit_load(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return cohort.cohort_credit_load(_enrolled(spark, root, rules), read_table(spark, root, "sgbstdn"), rules)
 
 
-def cohort_course_lists(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.cohort_course_lists(_enrolled(spark, root), read_table(spark, root, "ssbsect"), read_table(spark, root, "sgbstdn"))
+def cohort_course_lists(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return cohort.cohort_course_lists(_enrolled(spark, root, rules), read_table(spark, root, "ssbsect"), read_table(spark, root, "sgbstdn"), rules)
 
 
 # ---------------------------------------------------------------- streams
@@ -391,16 +392,16 @@ def cohort_inputs(spark: SparkSession, root: str) -> cohort.CohortInputs:
     )
 
 
-def cohort_term_summary(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.cohort_term_summary(cohort_inputs(spark, root))
+def cohort_term_summary(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return cohort.cohort_term_summary(cohort_inputs(spark, root), rules)
 
 
-def incoming_cohort_profile(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.incoming_cohort_profile(cohort_inputs(spark, root))
+def incoming_cohort_profile(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return cohort.incoming_cohort_profile(cohort_inputs(spark, root), rules)
 
 
-def incoming_cohort_profile_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.incoming_cohort_profile(cohort_inputs(spark, root), Rules(corrected=True))
+def incoming_cohort_profile_corrected(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return cohort.incoming_cohort_profile(cohort_inputs(spark, root), replace(rules, corrected=True))
 
 
 def current_identity(spark: SparkSession, root: str) -> DataFrame:
@@ -411,12 +412,12 @@ def earned_hours(spark: SparkSession, root: str) -> DataFrame:
     return cohort.earned_hours(compact.gpa_hours(read_table(spark, root, "person_record")), "shrlgpa_pidm")
 
 
-def pell_award_flag(spark: SparkSession, root: str, rules: Rules = Rules()) -> DataFrame:
-    people = cohort.cohort_people(_enrolled(spark, root), read_table(spark, root, "sgbstdn"), rules).select("student_pidm")
+def pell_award_flag(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    people = cohort.cohort_people(_enrolled(spark, root, rules), read_table(spark, root, "sgbstdn"), rules).select("student_pidm")
     return cohort.pell_award_flag(people, compact.awards(read_table(spark, root, "term_record")), rules)
 
 
-def schedule_block(spark: SparkSession, root: str, rules: Rules = Rules()) -> DataFrame:
+def schedule_block(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
     """Block assignments of the target term."""
     rows = compact.blocks(read_table(spark, root, "term_record")).filter(F.col("sfrblpa_term_code") == rules.target_term)
     return rows.select("sfrblpa_pidm", F.col("sfrblpa_blck_code").alias("block_code"))
@@ -445,8 +446,8 @@ def program_and_registration(spark: SparkSession, root: str) -> DataFrame:
     return cohort.program_and_registration(snapshot, programs, compact.headers(read_table(spark, root, "term_record")))
 
 
-def enrollment_headcount(spark: SparkSession, root: str) -> DataFrame:
-    return roster.enrollment_headcount(build_roster(spark, root, Rules(corrected=True)))
+def enrollment_headcount(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return roster.enrollment_headcount(build_roster(spark, root, replace(rules, corrected=True)))
 
 
 # ---------------------------------------------------------------- planning

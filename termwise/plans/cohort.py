@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.config import DEFAULT, Rules
-from termwise.functions.terms import day_of
+from termwise.functions.terms import day_of, next_term_same_season
 from termwise.operators.joins import is_small, small_side
 from termwise.operators.lists import ListSpec, ordered_lists
 from termwise.plans import comments, demographics, holds, registration, scores
@@ -493,22 +493,28 @@ def cohort_retention(enrolled: DataFrame, history: DataFrame, rules: Rules = DEF
     A member is retained when enrolled (any enrolled registration) in the same
     season one year later, which may lie past the year range. One row per
     cohort term: cohort size, retained members and their share (half up, four
-    decimals). The member-term join is an equi-join on (person, term), the
-    aggregate a hash aggregate on the term.
+    decimals). Both are NULL while the later term has no registrations at all.
+    The member-term join is an equi-join on (person, term), the aggregate a
+    hash aggregate on the term.
     """
     members = entering_cohorts_all_terms(enrolled, history, rules, season).select(
         F.col("term_code").alias("cohort_term"), F.col("student_pidm"), next_term_same_season(F.col("term_code")).alias("_next")
     )
+    seasonal = enrolled.filter(F.col("sfrstcr_term_code").endswith(season))
     attended = (
-        enrolled.filter(F.col("stvrsts_incl_sect_enrl") == ENROLLED)
+        seasonal.filter(F.col("stvrsts_incl_sect_enrl") == ENROLLED)
         .select(F.col("sfrstcr_term_code").alias("_a_term"), F.col("sfrstcr_pidm").alias("_a_pidm"))
         .distinct()
     )
     joined = members.join(
         attended, (F.col("student_pidm") == F.col("_a_pidm")) & (F.col("_next") == F.col("_a_term")), "left"
     )
-    counts = joined.groupBy("cohort_term").agg(
-        F.count(F.lit(1)).alias("cohort_size"), F.count("_a_pidm").alias("retained")
+    counts = joined.groupBy("cohort_term", "_next").agg(
+        F.count(F.lit(1)).alias("cohort_size"), F.count("_a_pidm").alias("_retained")
+    )
+    loaded = seasonal.select(F.col("sfrstcr_term_code").alias("_loaded")).distinct()
+    counts = counts.join(loaded, F.col("_next") == F.col("_loaded"), "left").withColumn(
+        "retained", F.when(F.col("_loaded").isNotNull(), F.col("_retained"))
     )
     # Share rounded half up to four decimals with integer arithmetic only, so no
     # intermediate rounding can move a value across a half-way point.
