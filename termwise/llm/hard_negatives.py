@@ -37,10 +37,8 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return out
 
 
-def _search(rows: DataFrame, asked: DataFrame, k: int, plan: NegativePlan | None) -> DataFrame:
+def _search(rows: DataFrame, asked: DataFrame, trees: int, parts: int, k: int, plan: NegativePlan | None) -> DataFrame:
     """The ``k`` best rows of each anchor's own label; or, with a plan, of other labels in the window of each positive."""
-    trees = max(1, math.ceil(rows.count() / TREE_ROWS))
-    parts = max(1, math.ceil(asked.count() / ANCHOR_ROWS))
     deal = lambda n, name: F.pmod(F.xxhash64(F.lit(name), "vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = asked.withColumn("_part", deal(parts, "anchor")).withColumn("_tree", every(trees))
@@ -87,10 +85,11 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, plan: NegativePlan = Neg
         return cast.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.forall("codes", lambda c: c.isNotNull()))
 
     rows, anchors = usable(rows), usable(anchors).dropDuplicates(["vec_id"])
-    positives = _search(rows, anchors, plan.positives, None)
+    blocks = max(1, math.ceil(rows.count() / TREE_ROWS)), max(1, math.ceil(anchors.count() / ANCHOR_ROWS))
+    positives = _search(rows, anchors, *blocks, plan.positives, None)
     goals = positives.groupBy("anchor_id").agg(
         F.collect_list(F.struct(F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"))).alias("goals")
     )
     asked = anchors.join(goals, F.col("vec_id") == F.col("anchor_id")).drop("anchor_id")
-    found = _search(rows, asked, plan.negatives, plan)
+    found = _search(rows, asked, *blocks, plan.negatives, plan)
     return found.select("anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
