@@ -164,7 +164,8 @@ def mix(docs: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFrame, DataFram
     begin = F.greatest(F.col("_block") * length, F.col("_at"))
     end = F.least((F.col("_block") + 1) * length, F.col("_at") + F.col("size"))
     parts = parts.select("_source", "_block", "_at", (begin - F.col("_at")).alias("first_word"), (end - begin).alias("n_words"))
-    return placed, slots(docs.sparkSession, sources, plan).join(parts, ["_source", "_block"])
+    # Slots grow with the corpus, though they start from a short range of numbers, which Spark would take for a small table.
+    return placed, slots(docs.sparkSession, sources, plan).hint("merge").join(parts, ["_source", "_block"])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +207,7 @@ def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     keys = keys.withColumn("_same", F.row_number().over(same.orderBy("_at"))).join(runs, ["_source", "_at"])
     rows = sized.withColumn("_same", F.row_number().over(same.orderBy(F.xxhash64("_row.text"))))
     on = [rows[c].eqNullSafe(keys[c]) for c in ("doc_id", "source")] + [rows[c] == keys[c] for c in ("size", "_same")]
-    both = rows.join(keys, on).select("_row.*", F.col("_row.text").alias("_text"), "_taken", "_runs", rows["size"].alias("_size"))
+    both = rows.join(keys, on).select("_row", "_taken", "_runs", rows["size"].alias("_size"))
     part = F.when(F.col("_taken") < F.col("_size"), F.col("_runs"))
 
     @F.pandas_udf("string")
@@ -226,7 +227,8 @@ def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
             out.append(_cut(text, w.starts, w.ends, merged))
         return pd.Series(out, dtype=object)
 
-    both = both.withColumn("text", cut("_text", part))
+    both = both.withColumn("_text", cut("_row.text", part))
+    made = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
-        both = both.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return both.select(*docs.columns)
+        made["n_chars"] = F.length("_text").cast(docs.schema["n_chars"].dataType)
+    return both.select(*[made.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
