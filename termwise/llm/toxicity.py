@@ -120,20 +120,58 @@ def train(sample: DataFrame, features: int = 4096, odds: float | None = None) ->
     return ToxicityModel(out, float(bias) + (np.log(odds * other / toxic) if odds else 0.0))
 
 
+def score_rows(docs: DataFrame, model: ToxicityModel, kept: str = "doc_id long") -> DataFrame:
+    """Column ``kept`` (name and type) of every row, and the score of its text."""
+    name = kept.split()[0]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=RUN_BYTES):
+            yield pa.RecordBatch.from_arrays([batch.column(name), pa.array(model.score(texts(batch.column("text"))))], [name, "score"])
+
+    return docs.select(F.col(name).cast(kept.split()[1]).alias(name), "text").mapInArrow(run, f"{kept}, score double")
+
+
+def best_shift(toxic: np.ndarray, other: np.ndarray, threshold: float, blame: float = 4, doubt: float = 30) -> float:
+    """What to add to the log-odds of scores so that ``threshold`` parts both kinds best; the least such change.
+
+    Best is where the share of toxic texts below it and ``blame`` times that of other texts from it on are
+    smallest together. Few toxic texts say little: with ``doubt`` of them, half of the change is made.
+    """
+    if not len(toxic) or not len(other):
+        return 0.0
+    odds = lambda score: np.log(np.clip(score, 1e-12, 1 - 1e-12)) - np.log1p(-np.clip(score, 1e-12, 1 - 1e-12))
+    goal, low, high = float(odds(np.array(threshold))), np.sort(odds(toxic)), np.sort(odds(other))
+    every = np.unique(np.r_[low, high])
+    cuts = np.r_[goal, (every[1:] + every[:-1]) / 2]
+    wrong = np.searchsorted(low, cuts) / len(low) + blame * (1 - np.searchsorted(high, cuts) / len(high))
+    best = cuts[wrong <= wrong.min() + 1e-12]
+    return (goal - float(best[np.abs(best - goal).argmin()])) * len(low) / (len(low) + doubt)
+
+
+def train_for(sample: DataFrame, threshold: float, odds: float | None = None) -> ToxicityModel:
+    """As ``train``, with scores moved so that ``threshold`` parts texts that the model hasn't seen.
+
+    A first model learns from three quarters of the sample (chosen by a hash of the text) and shows on
+    the last quarter how far its scores must move; the one returned learns from all.
+    """
+    sample = materialize(sample.select("text", "label"))
+    last = F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(4)) == 0
+    tried = score_rows(sample.filter(last), train(sample.filter(~last), odds=odds), "label int").collect()
+    toxic, other = (np.array([r["score"] for r in tried if r["label"] == k]) for k in (1, 0))
+    model = train(sample, odds=odds)
+    return ToxicityModel(model.weights, model.bias + best_shift(toxic, other, threshold))
+
+
 def document_toxicity(spark: SparkSession, folder: str, per_class: int = 4000, threshold: float = 0.3) -> DataFrame:
     """Toxicity of every document: doc_id, held_out, score (0 to 1) and predicted (1 from ``threshold`` on).
 
     Learns from at most ``per_class`` labelled documents of each class outside fold 2 of 4; those in
-    it are held out. Null and empty texts get the score of a text without any n-gram.
+    it are held out. Null and empty texts get the score of a text without any n-gram. Repeated rows are
+    scored alike; without labels of both classes, all texts get the share of toxic ones among those there are.
     """
     docs = read(spark, folder, "documents").select("doc_id", "text")
     labelled = read(spark, folder, "labels").filter(~in_fold("doc_id", 4, 2)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    odds = labelled.agg((F.sum("toxic") / F.sum(1 - F.col("toxic"))).alias("odds")).first()["odds"]
-    model = train(sample_of_each_class(docs, labelled, "toxic", per_class), odds=odds)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=RUN_BYTES):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(texts(batch.column("text"))))], ["doc_id", "score"])
-
-    scored = docs.mapInArrow(run, "doc_id long, score double")
+    sizes = labelled.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("other")).first()
+    odds = (sizes["toxic"] + 0.5) / (sizes["other"] + 0.5)
+    scored = score_rows(docs, train_for(sample_of_each_class(docs, labelled, "toxic", per_class), threshold, odds))
     return scored.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
