@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from termwise.llm.arrays import mix64, shingles, slices, texts, words
 from termwise.llm.components import connected
-from termwise.llm.samples import read
+from termwise.llm.samples import free_name, read
 from termwise.llm.trie import link_sets
 from termwise.sources.tables import materialize
 
@@ -298,17 +298,18 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     Rows are told apart by doc_id and text, so a text that shares its doc_id with a copy is not lost with
     it. Texts without words stay, and so do linked rows none of which has a doc_id.
     """
-    marked = docs.withColumn("_text_key", F.xxhash64("text"))
-    links = materialize(link_documents(marked, n, percent, ("_text_key",)).filter("n_shingles > 0 AND component_id IS NOT NULL"))
+    key, gone_id, gone_key = (free_name(docs, name) for name in ("_text_key", "_id", "_key"))
+    marked = docs.withColumn(key, F.xxhash64("text"))
+    links = materialize(link_documents(marked, n, percent, (key,)).filter("n_shingles > 0 AND component_id IS NOT NULL"))
     named = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    groups = links.groupBy("component_id").agg(F.min(F.when(named, F.col("_text_key"))).alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    copies = links.join(groups.filter("_rows > 1"), "component_id").filter(~(named & (F.col("_text_key") == F.col("_first"))))
-    copies = copies.select(F.col("doc_id").alias("_id"), F.col("_text_key").alias("_key")).distinct()
-    kept = marked.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_anti")
+    groups = links.groupBy("component_id").agg(F.min(F.when(named, F.col(key))).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    copies = links.join(groups.filter("_rows > 1"), "component_id").filter(~(named & (F.col(key) == F.col("_first"))))
+    copies = copies.select(F.col("doc_id").alias(gone_id), F.col(key).alias(gone_key)).distinct()
+    kept = marked.join(copies, F.col("doc_id").eqNullSafe(F.col(gone_id)) & (F.col(key) == F.col(gone_key)), "left_anti")
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    repeated = materialize(links.filter(named).groupBy("doc_id", "_text_key").count().filter("count > 1").select("doc_id", "_text_key"))
+    repeated = materialize(links.filter(named).groupBy("doc_id", key).count().filter("count > 1").select("doc_id", key))
     if repeated.isEmpty():
         return kept.select(*columns)
     # Only rows that repeat both ID and text are brought together.
-    once = kept.join(repeated, ["doc_id", "_text_key"], "left_semi").dropDuplicates(["doc_id", "_text_key"])
-    return kept.join(repeated, ["doc_id", "_text_key"], "left_anti").unionByName(once).select(*columns)
+    once = kept.join(repeated, ["doc_id", key], "left_semi").dropDuplicates(["doc_id", key])
+    return kept.join(repeated, ["doc_id", key], "left_anti").unionByName(once).select(*columns)

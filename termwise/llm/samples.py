@@ -11,6 +11,14 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def fold_of(key: str, folds: int) -> Column:
     """The fold of a row: CRC-32 of the key written as text, modulo ``folds`` (null for a null key)."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds

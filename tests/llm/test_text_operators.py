@@ -306,9 +306,50 @@ def test_kernel_counts_shared_grams():
 def test_pipeline_stages_keep_columns_of_any_name(spark, docs, tmp_path):
     items = spark.createDataFrame([(1, "made up question of the test set?\nits answer")], "item_id long, text string")
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
-    named = docs.select("*", *[F.concat(F.lit("own "), "doc_id").alias(c) for c in ("score", "leaks", "size", "lang_pred")])
-    for name, stage in corpus_pipeline.STAGES[:-1]:
+    clashing = ("score", "leaks", "size", "lang_pred", "_text", "_taken", "_text_key", "_id", "_row", "shard", "slot")
+    named = docs.select("*", *[F.concat(F.lit("own "), "doc_id").alias(c) for c in clashing])
+    for name, stage in corpus_pipeline.STAGES:
         out = stage(spark, named, str(tmp_path))
         rows = out.filter("doc_id is not null").collect()
-        assert out.columns == named.columns and rows, name
-        assert all(r[c] == f"own {r['doc_id']}" for r in rows for c in ("score", "leaks", "size", "lang_pred")), name
+        last = name == corpus_pipeline.STAGES[-1][0]
+        assert rows and (last or out.columns == named.columns), name
+        own = [f"own_{c}" if last and c in ("shard", "slot") else c for c in clashing]
+        assert all(r[c] == f"own {r['doc_id']}" for r in rows for c in own), name
+
+
+def test_slots_and_blocks_meet_by_shuffle(spark, docs):
+    _, pieces = mixing.mix(docs.select("doc_id", "source", F.length("text").cast("long").alias("size")).fillna(0, ["size"]))
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_source" in plan and "BroadcastExchange" not in plan.split("MapInPandas")[0].rsplit("SortMergeJoin", 1)[1]
+
+
+def stored_labels(spark, folder, toxic):
+    """Made-up texts, every third one with a made-up insult, and labels by ``toxic`` (doc_id -> 0, 1 or None)."""
+    rows = [(i, t, int(rude)) for i, t, _, rude in labelled_texts()]
+    rows = [(i, t) for i, t, _ in rows] + [(900, None), (901, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, toxic(i)) for i, _ in rows], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    return len(rows)
+
+
+@pytest.mark.parametrize("label", [1, 0, None])
+def test_toxicity_with_labels_of_one_kind(spark, tmp_path, label):
+    count = stored_labels(spark, tmp_path, lambda i: label)
+    rows = toxicity.document_toxicity(spark, str(tmp_path)).collect()
+    assert len(rows) == count and all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.3) for r in rows)
+    assert {r["held_out"] for r in rows} == {True, False} and {r["predicted"] for r in rows} == {label or 0}
+
+
+def test_toxicity_of_held_out_documents(spark, tmp_path):
+    rude = {i: int(r) for i, _, _, r in labelled_texts()}
+    stored_labels(spark, tmp_path, rude.get)
+    rows = [r for r in toxicity.document_toxicity(spark, str(tmp_path)).collect() if r["held_out"] and r["doc_id"] in rude]
+    assert np.mean([r["predicted"] == rude[r["doc_id"]] for r in rows]) >= 0.95
+
+
+def test_shift_parts_both_kinds():
+    low, high = np.array([0.1, 0.2]), np.array([0.01, 0.02])
+    shift = toxicity.best_shift(low, high, 0.3, doubt=0)
+    move = lambda p: 1 / (1 + (1 - p) / p * np.exp(-shift))
+    assert (move(low) > 0.3).all() and (move(high) < 0.3).all()
+    assert toxicity.best_shift(np.array([0.9]), np.array([0.1]), 0.3) == 0 == toxicity.best_shift(low, high[:0], 0.3)
