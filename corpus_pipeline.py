@@ -48,8 +48,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document with its shard and its place there."""
-    return assign_shards(docs, SHARDS)
+    """Every document with its shard and its place there; columns of these names are kept as own_shard and own_slot."""
+    return assign_shards(docs.withColumnsRenamed({c: f"own_{c.lower()}" for c in docs.columns if c.lower() in ("shard", "slot")}), SHARDS)
 
 
 STAGES = [
@@ -62,7 +62,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each stage's result is stored in the shared folder."""
+    """Apply all stages to the folder's documents; each stage's result is stored in the shared folder.
+
+    Null and empty texts, having no letters, go with the first stage. Of repeated rows one stays. A null source is
+    mixed as a source of its own. Other columns pass through all stages. An empty table gives an empty one.
+    """
     docs = read(spark, folder, "documents")
     for name, stage in STAGES:
         docs = save_table(stage(spark, docs, folder), output_path(spark, f"corpus/{name}"))
