@@ -3,7 +3,7 @@
     python -m termwise JOB TABLE_FOLDER [OUTPUT_FOLDER] [--rule NAME=VALUE ...]
 
 Without an output folder the job's row count is printed; with one, the result
-is written there as a new Parquet version (see ``sources.tables.save_table``).
+replaces the table there (see ``sources.tables.save_table``).
 ``--rule target_term=202240`` runs a report for another term; any text, number or
 date of ``config.Rules`` can be set so. ``python -m termwise --list`` prints the job names.
 """

@@ -1,8 +1,7 @@
 """Typed loads of raw extracts: declared types in, valid rows and a quarantine out.
 
-Each load reads its extract once with a declared schema and writes a new
-version of its tables; readers take the latest version, so a rerun replaces
-what they see and never appends to it.
+Each load reads its extract once with a declared schema and replaces its
+tables: a rerun never appends to them.
 """
 
 from __future__ import annotations

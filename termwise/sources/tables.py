@@ -62,38 +62,42 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tables/{name}"
 
 
-def new_version(base: str) -> str:
-    """A fresh, sortable folder name under ``base`` for one run's output."""
+def run_name() -> str:
+    """A fresh name for one run's output; later runs sort after earlier ones."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{base.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def run_path(base: str, run: str) -> str:
+    """Where the rows of one run lie: beside the table's folder, so no reader mixes runs."""
+    return f"{base.rstrip('/')}.runs/{run}"
 
 
 def save_table(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new version of the table at ``base`` and return that version.
-
-    Every run writes its own version folder and never deletes an earlier one;
-    readers take the latest version (``read_latest``), so a rerun replaces the
-    table they see. A partitioned write is first rebalanced on the partition
-    columns: adaptive execution splits a hot partition (one term holding a
-    large share of rows) over several tasks and merges small ones, so each
-    folder gets few, evenly sized files.
+    """Write ``df`` as the table at ``base``, replacing what readers of it get, and return the stored rows.
+
+    The rows go to a folder of this run. Only when they are complete, the run's name is added to ``base``, and
+    ``read_latest`` reads the newest run named there: so a rerun replaces the table, an unfinished run is never
+    read, and no earlier file is removed. A partitioned write is first rebalanced on the partition
+    columns: adaptive execution splits a hot partition (one term holding a large share of rows) over
+    several tasks and merges small ones, so each folder gets few, evenly sized files.
     """
-    path = new_version(base)
+    spark, run = df.sparkSession, run_name()
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    writer.parquet(run_path(base, run))
+    spark.range(1).select(F.lit(run).alias("run")).coalesce(1).write.mode("append").parquet(base)
+    return spark.read.schema(df.schema).parquet(run_path(base, run)).select(*df.columns)
 
 
 def read_latest(spark: SparkSession, base: str, schema: T.StructType | None = None) -> DataFrame:
-    """The latest version written by ``save_table`` under ``base``."""
-    versions = spark.read.parquet(base).select("v").distinct()
-    latest = versions.agg(F.max("v")).first()[0]
+    """The table that ``save_table`` wrote to ``base``: the rows of its newest complete run."""
+    latest = spark.read.schema("run string").parquet(base).agg(F.max("run")).first()[0]
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{base.rstrip('/')}/v={latest}")
+    return reader.parquet(run_path(base, latest))
 
 
 def materialize(df: DataFrame) -> DataFrame:

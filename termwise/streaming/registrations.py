@@ -30,7 +30,7 @@ from termwise.config import DEFAULT, Rules
 from termwise.plans.registration import ENROLLED, enrolled_courses, full_or_part_time
 from termwise.functions.terms import term_in_years
 from termwise.sources.schemas import SCHEMAS
-from termwise.sources.tables import new_version
+from termwise.sources.tables import run_name
 
 
 # Files per micro-batch: a backlog (such as the first run over years of extracts)
@@ -42,12 +42,13 @@ def registration_stream(
     spark: SparkSession,
     source_dir: str,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    table: str = "sfrstcr",
 ) -> DataFrame:
-    """Registration rows as a stream of appended files, with the declared schema.
+    """Rows of ``table`` (registrations by default) as a stream of appended files, with the declared schema.
 
     ``source_dir`` is a folder of Parquet files, or a pattern that matches one file or folder.
     """
-    reader = spark.readStream.schema(SCHEMAS["sfrstcr"])
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
@@ -95,8 +96,7 @@ def start_credit_load(
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch writes a new attempt folder; it carries the same values.
-        attempt = new_version(f"{out_dir}/changes/batch_id={batch_id}").rsplit("/v=", 1)[1]
-        batch.write.mode("errorifexists").parquet(f"{out_dir}/changes/batch_id={batch_id}/attempt={attempt}")
+        batch.write.mode("errorifexists").parquet(f"{out_dir}/changes/batch_id={batch_id}/attempt={run_name()}")
 
     writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_changes)
     return _trigger(writer, once).start()
@@ -140,7 +140,7 @@ def compact_credit_load(spark: SparkSession, out_dir: str) -> None:
     if upto is None:
         return
     current = _latest_values(rows.filter(F.col("batch_id") <= upto)).drop("_at")
-    current.write.mode("errorifexists").parquet(f"{out_dir}/snapshots/upto={upto}/{new_version('x').rsplit('/', 1)[1]}")
+    current.write.mode("errorifexists").parquet(f"{out_dir}/snapshots/upto={upto}/v={run_name()}")
 
 
 def read_credit_load(spark: SparkSession, out_dir: str, rules: Rules = DEFAULT) -> DataFrame:

@@ -3,9 +3,12 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from oracle import data_dir
 from termwise.sources.loads import load_registrations, load_test_scores, read_registration_load
-from termwise.sources.tables import read_latest, read_table
+from termwise.sources.tables import read_latest, read_table, save_table
 
 
 def test_registration_load_partitions_and_replaces(spark):
@@ -20,12 +23,23 @@ def test_registration_load_partitions_and_replaces(spark):
     again_valid, again_quarantined = read_registration_load(spark, out)
     assert again_valid.count() == valid.count() and again_quarantined.count() == quarantined.count()
     assert again_valid.columns == valid.columns
-    versions = sorted(os.listdir(os.path.join(out, "sfrstcr")))
-    assert len([v for v in versions if v.startswith("v=")]) == 2
-    parts = os.listdir(os.path.join(out, "sfrstcr", versions[-1], "load_status=valid"))
+    runs = sorted(os.listdir(os.path.join(out, "sfrstcr.runs")))
+    assert len(runs) == 2
+    parts = os.listdir(os.path.join(out, "sfrstcr.runs", runs[-1], "load_status=valid"))
     assert any(p.startswith("sfrstcr_term_code=") for p in parts)
 
 
+def test_an_unfinished_run_is_never_read(spark):
+    base = f"{tempfile.mkdtemp(prefix='run-table-')}/numbers"
+    for n in (5, 3):
+        assert save_table(spark.range(n), base).count() == n
+        assert read_latest(spark, base).count() == n
+    broken = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stopped for the test"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        save_table(broken, base)
+    assert read_latest(spark, base).count() == 3
+
+
 def test_test_score_load_quarantines_unreadable_text(spark):
     root = data_dir("odd")
     typed, quarantined = load_test_scores(spark, root, tempfile.mkdtemp(prefix="run-load-"))
