@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.config import DEFAULT, Rules
-from termwise.plans import cohort, comments, demographics, holds, planning, records, registration, roster, scores
+from termwise.plans import careers, changes, cohort, comments, demographics, duplicates, headcount, holds, planning, records, registration, roster, scores
 from termwise.sources import compact, lookups
 from termwise.sources.loads import load_registrations, load_test_scores
-from termwise.sources.tables import materialize, output_path, read_optional, read_table, save_table
+from termwise.sources.tables import materialize, output_path, read_optional, read_table, run_name, save_table
+from termwise.streaming import holds as hold_streams
 from termwise.streaming import registrations as streams
 
 
@@ -297,15 +298,15 @@ def _stream_dir(spark: SparkSession, name: str, root: str) -> str:
     return output_path(spark, f"streams/{name}/{key}")
 
 
-def _registration_files(root: str) -> str:
-    """A pattern for the registration table as a stream source, which may be one file or a folder of part files."""
-    return f"{root.rstrip('/')}/sfrstcr.parque[t]"
+def _stream_files(root: str, table: str = "sfrstcr") -> str:
+    """A pattern for a table (registrations by default) as a stream source, which may be one file or a folder of part files."""
+    return f"{root.rstrip('/')}/{table}.parque[t]"
 
 
 def registration_stream_credit_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the credit-load stream over every registration file available now; return the current table."""
     base = _stream_dir(spark, "registration_stream_credit_load", root)
-    regs = streams.registration_stream(spark, _registration_files(root))
+    regs = streams.registration_stream(spark, _stream_files(root))
     q = streams.start_credit_load(regs, read_table(spark, root, "stvrsts"), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return streams.read_credit_load(spark, f"{base}/out")
@@ -314,12 +315,21 @@ def registration_stream_credit_load(spark: SparkSession, root: str) -> DataFrame
 def registration_stream_enrolled_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Run the enrolled-pairs stream over every registration file available now; return the pairs."""
     base = _stream_dir(spark, "registration_stream_enrolled_pairs", root)
-    regs = streams.registration_stream(spark, _registration_files(root))
+    regs = streams.registration_stream(spark, _stream_files(root))
     q = streams.start_enrolled_pairs(regs, read_table(spark, root, "stvrsts"), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return streams.read_enrolled_pairs(spark, f"{base}/out")
 
 
+def registrations_under_hold(spark: SparkSession, root: str) -> DataFrame:
+    """Run the stream over every registration and hold file available now; return all rows found so far."""
+    base = _stream_dir(spark, "registrations_under_hold", root)
+    regs, held = (streams.registration_stream(spark, _stream_files(root, t), table=t) for t in ("sfrstcr", "sprhold"))
+    found = hold_streams.registrations_under_hold(regs, read_table(spark, root, "stvrsts"), held, read_table(spark, root, "stvhldd"))
+    hold_streams.start_registrations_under_hold(found, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    return spark.read.schema(found.schema).parquet(f"{base}/out")
+
+
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return cohort.cohort_retention(_enrolled(spark, root), read_table(spark, root, "sgbstdn"))
 
@@ -480,3 +490,55 @@ def entering_class_trend(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_codes(spark: SparkSession, root: str) -> DataFrame:
     tables = ("sfrstcr", "stvrsts", "ssbsect", "sgbstdn", "sprhold", "stvhldd", "person_record", "code_names")
     return planning.unmatched_codes(*[read_table(spark, root, t) for t in tables])
+
+
+def exam_slots(spark: SparkSession, root: str) -> DataFrame:
+    return planning.exam_slots(*[read_table(spark, root, t) for t in ("sfrstcr", "stvrsts", "ssbsect")])
+
+
+def course_sequences(spark: SparkSession, root: str) -> DataFrame:
+    return careers.course_sequences(planning.courses_taken(*[read_table(spark, root, t) for t in ("sfrstcr", "stvrsts", "ssbsect")]))
+
+
+def time_to_departure(spark: SparkSession, root: str) -> DataFrame:
+    return careers.time_to_departure(entering_cohorts_all_terms(spark, root), _enrolled(spark, root))
+
+
+# ---------------------------------------------------------------- hold history
+
+
+def hold_spells(spark: SparkSession, root: str) -> DataFrame:
+    return holds.hold_spells(read_table(spark, root, "sprhold"), read_table(spark, root, "stvhldd"))
+
+
+def blocked_students_curve(spark: SparkSession, root: str) -> DataFrame:
+    return holds.blocked_students_curve(hold_spells(spark, root))
+
+
+# ---------------------------------------------------------------- headcounts, record changes, duplicates
+
+
+def headcount_all_levels(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    return headcount.headcount_all_levels(read_table(spark, root, "student_term_level"), rules)
+
+
+def headcount_sketches(spark: SparkSession, root: str, rules: Rules = DEFAULT) -> DataFrame:
+    """Store the sketches of every term and college (replaced on rerun), and answer all spans of terms from them."""
+    sketches = headcount.headcount_sketches(read_table(spark, root, "student_term_level"), rules)
+    return headcount.headcount_of_spans(save_table(sketches, output_path(spark, "headcount_sketches")))
+
+
+def record_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Build the table of dated versions from all terms but the newest, then merge the newest term's extract.
+
+    A new term later goes into the stored table with ``plans.changes.merge_extracts``.
+    """
+    facts = read_table(spark, root, "student_term_level")
+    newest = facts.agg(F.max("term_id")).first()[0]
+    table = output_path(spark, f"record_changes/{run_name()}")
+    save_table(changes.record_versions(facts.filter(F.col("term_id") < F.lit(newest))), table)
+    return changes.merge_extracts(spark, facts.filter(F.col("term_id") == F.lit(newest)), table)
+
+
+def duplicate_people(spark: SparkSession, root: str) -> DataFrame:
+    return duplicates.duplicate_people(read_table(spark, root, "spriden"), read_table(spark, root, "student"))

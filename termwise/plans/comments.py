@@ -23,20 +23,7 @@ def ap_comment_rows(comments: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
     )
 
 
-AP_COMMENT_ROWS_SQL = """
-SELECT shrtmcm_pidm, shrtmcm_seq_no, nullif(replace(substr(shrtmcm_comment, 11), ' test score -', ''), '') AS ap_text
-FROM shrtmcm WHERE shrtmcm_comment LIKE '%AP%'
-"""
-
-
 def ap_credit_list(comments: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
     """Per person with an AP comment: the cut texts joined with ', ' in ascending order."""
     rows = ap_comment_rows(comments, rules)
     return ordered_lists(rows, ["shrtmcm_pidm"], F.col("ap_text"), [ListSpec("ap_courses", F.lit(True))])
-
-
-AP_CREDIT_LIST_SQL = (
-    "SELECT shrtmcm_pidm, string_agg(ap_text, ', ' ORDER BY ap_text) AS ap_courses FROM ("
-    + AP_COMMENT_ROWS_SQL
-    + ") GROUP BY shrtmcm_pidm\n"
-)

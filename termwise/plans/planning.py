@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -85,25 +86,61 @@ FROM o LEFT JOIN tally USING (t, j, n) LEFT JOIN unmet USING (t, j, n)
 """
 
 
-def course_overlap(regs: DataFrame, statuses: DataFrame, sections: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
-    """How many students take both courses of each pair in the same term, and each course at all.
+def courses_taken(regs: DataFrame, statuses: DataFrame, sections: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """Registrations that count as taking a course: any level and campus, enrolled, in an active section."""
+    return _registered_in_sections(regs, statuses, sections, rules).filter(F.col("_incl") == ENROLLED)
+
+
+def _pairs(taken: DataFrame) -> DataFrame:
+    """Students of every pair of courses of a term; the pair of a course with itself counts its takers.
 
     A student's courses of a term form a set, no longer than the term's catalogue. Each set gives its
-    pairs, a course with itself included, which counts the takers of that course: so registrations
-    are read once, and pairs are summed before they are shuffled.
+    pairs, so registrations are read once, and pairs are summed before they are shuffled.
     """
-    taken = _registered_in_sections(regs, statuses, sections, rules).filter(F.col("_incl") == ENROLLED)
     sets = taken.groupBy(F.col("sfrstcr_term_code").alias("term_code"), "sfrstcr_pidm").agg(F.collect_set("course_code").alias("_all"))
     firsts = sets.select("term_code", "_all", F.explode("_all").alias("course_a"))
     later = F.filter("_all", lambda c: c >= F.col("course_a"))
     pairs = firsts.select("term_code", "course_a", F.explode(later).alias("course_b"))
-    counts = pairs.groupBy("term_code", "course_a", "course_b").agg(F.count(F.lit(1)).alias("students"))
+    return pairs.groupBy("term_code", "course_a", "course_b").agg(F.count(F.lit(1)).alias("students"))
+
+
+def course_overlap(regs: DataFrame, statuses: DataFrame, sections: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """How many students take both courses of each pair in the same term, and each course at all."""
+    counts = _pairs(courses_taken(regs, statuses, sections, rules))
     alone = F.when(F.col("course_a") == F.col("course_b"), F.col("students"))
     for name in ("a", "b"):
         counts = counts.withColumn(f"students_{name}", F.max(alone).over(Window.partitionBy("term_code", f"course_{name}")))
     return counts.filter(F.col("course_a") != F.col("course_b"))
 
 
+def _slots(term: pd.DataFrame) -> pd.DataFrame:
+    """Slots of one term's courses from its pairs, the courses with most conflicts first, each in its lowest free slot."""
+    alone = term["course_a"] == term["course_b"]
+    courses, pairs = term[alone], term[~alone]
+    conflicts: dict[str, list[str]] = {c: [] for c in courses["course_a"]}
+    for a, b in zip(pairs["course_a"], pairs["course_b"]):
+        conflicts[a].append(b)
+        conflicts[b].append(a)
+    slot: dict[str, int] = {}
+    for course in sorted(conflicts, key=lambda c: (-len(conflicts[c]), c)):
+        taken = {slot.get(other) for other in conflicts[course]}
+        slot[course] = next(n for n in range(1, len(taken) + 2) if n not in taken)
+    return pd.DataFrame(
+        {"term_code": courses["term_code"], "course_code": courses["course_a"], "slot": courses["course_a"].map(slot), "students": courses["students"]}
+    )
+
+
+def exam_slots(regs: DataFrame, statuses: DataFrame, sections: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """An exam slot for every course of a term, such that no student has two exams in one slot.
+
+    Courses that share a student conflict. Spark counts the conflicts over all registrations; what is left of a term
+    is a graph of its catalogue's courses, whose size no number of students can raise, and one task colours it.
+    No course could move to a lower slot without a conflict. The order of the courses is fixed, so reruns agree.
+    """
+    pairs = _pairs(courses_taken(regs, statuses, sections, rules))
+    return pairs.groupBy("term_code").applyInPandas(_slots, "term_code string, course_code string, slot int, students long")
+
+
 COURSE_OVERLAP_SQL = """
 WITH c AS (SELECT DISTINCT r.sfrstcr_term_code AS t, r.sfrstcr_pidm AS p, s.ssbsect_subj_code || s.ssbsect_crse_numb AS c
            FROM sfrstcr r JOIN stvrsts v ON v.stvrsts_code = r.sfrstcr_rsts_code AND v.stvrsts_incl_sect_enrl = 'Y'

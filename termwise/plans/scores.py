@@ -130,18 +130,6 @@ def latest_high_school_gpa(schools: DataFrame) -> DataFrame:
     return cand.groupBy("sorhsch_pidm").agg(F.max("o")["hs_gpa"].alias("hs_gpa"))
 
 
-LATEST_HIGH_SCHOOL_GPA_SQL = """
-SELECT sorhsch_pidm, hs_gpa FROM (
-  SELECT sorhsch_pidm, hs_gpa,
-         row_number() OVER (PARTITION BY sorhsch_pidm ORDER BY sorhsch_graduation_date DESC NULLS FIRST, hs_gpa DESC) AS rn
-  FROM (SELECT sorhsch_pidm, sorhsch_graduation_date,
-               CASE WHEN sorhsch_sbgi_code IN ('459995', '960000') THEN 'GED' ELSE sorhsch_gpa END AS hs_gpa
-        FROM sorhsch
-        WHERE (sorhsch_gpa IS NOT NULL AND regexp_replace(sorhsch_gpa, '^\\s+|\\s+$', '', 'g') <> '')
-           OR sorhsch_sbgi_code IN ('459995', '960000'))) WHERE rn = 1
-"""
-
-
 def index_score(act: Column, hs_gpa: Column) -> Column:
     """ACT composite plus ten times the GPA, exact, rounded half away from zero to one decimal."""
     # Digits past the type's scale are cut, not rounded: they never lift a sum over a rounding boundary.
