@@ -10,6 +10,7 @@ from termwise.plans.cohort import current_identity
 from termwise.sources.tables import materialize
 
 EDITS = 2
+NAMES_PER_TASK = 100_000
 
 
 def _shortened(name: Column) -> Column:
@@ -40,11 +41,18 @@ def duplicate_people(identity: DataFrame, students: DataFrame) -> DataFrame:
     people = materialize(names.join(births, "pidm").distinct())
     known = materialize(people.groupBy("birth_date", "name").agg(F.min("pidm").alias("least")))
 
-    variants = known.select("birth_date", "name", "least", F.explode(deletion_variants(F.col("name"))).alias("variant"))
-    near = variants.groupBy("birth_date", "variant").agg(F.collect_list(F.struct("name", "least")).alias("_all")).filter(F.size("_all") > 1)
-    pairs = near.select(F.explode("_all").alias("one"), "_all").select("one", F.explode("_all").alias("other"))
-    pairs = pairs.filter((F.col("one.name") < F.col("other.name")) & (F.levenshtein("one.name", "other.name", EDITS) >= 0))
-    links = pairs.select(F.col("one.least").alias("a"), F.col("other.least").alias("b"))
+    # A name has about a hundred variants, so names are dealt to more tasks than their size asks for.
+    tasks = max(known.sparkSession.sparkContext.defaultParallelism, known.count() // NAMES_PER_TASK)
+    known = known.repartition(tasks, "birth_date", "name")
+    # Variants travel as hashes; nearly all belong to one candidate and go in the first, fixed-width aggregate.
+    codes = F.transform(deletion_variants(F.col("name")), lambda v: F.xxhash64(v))
+    variants = known.select("birth_date", "least", F.explode(codes).alias("code"))
+    shared = variants.groupBy("birth_date", "code").agg(F.min("least").alias("_a"), F.max("least").alias("_b")).filter("_a <> _b")
+    near = variants.join(shared, ["birth_date", "code"]).groupBy("birth_date", "code").agg(F.collect_set("least").alias("_all"))
+    pairs = near.select("birth_date", F.explode("_all").alias("a"), "_all").select("birth_date", "a", F.explode("_all").alias("b")).filter("a < b").distinct()
+    for key in ("a", "b"):
+        pairs = pairs.join(known.select("birth_date", F.col("least").alias(key), F.col("name").alias(f"name_{key}")), ["birth_date", key])
+    links = pairs.filter(F.levenshtein("name_a", "name_b", EDITS) >= 0).select("a", "b")
     same = people.join(known, ["birth_date", "name"]).select(F.col("pidm").alias("a"), F.col("least").alias("b"))
     groups = materialize(connected(links.unionByName(same).filter("a <> b")))
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("group_size"))
