@@ -337,23 +337,18 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- cohort reports from a site's tables
 
 
-def _from_compact(tables: dict[str, DataFrame | None]) -> None:
-    """Fill sources that a folder lacks from its compact extracts, where it has those."""
-    parts = {
-        "person_record": {"shrlgpa": compact.gpa_hours, "spbpers": compact.person_info, "gorprac": compact.race_rows, "supplemental": compact.supplemental},
-        "term_record": {"sfbetrm": compact.headers, "rpratrm": compact.awards, "sfrblpa": compact.blocks},
-        "code_names": {
-            "stvterm": lambda t: compact.names(t, "stvterm", "stvterm_code", "stvterm_desc"),
-            "stvcoll": lambda t: compact.names(t, "stvcoll", "stvcoll_code", "stvcoll_desc"),
-            "stvresd": lambda t: compact.names(t, "stvresd", "stvresd_code", "stvresd_desc"),
-            "gorrace": lambda t: compact.names(t, "gorrace", "gorrace_race_cde", "gorrace_desc"),
-            "smrprle": lambda t: compact.names(t, "smrprle", "smrprle_program", "smrprle_program_desc", "smrprle_curr_ind"),
-        },
+def _names_from_compact(tables: dict[str, DataFrame | None]) -> None:
+    """Fill code tables that a folder lacks from its extract of code names, if it has that."""
+    columns = {
+        "stvterm": ("stvterm_code", "stvterm_desc"),
+        "stvcoll": ("stvcoll_code", "stvcoll_desc"),
+        "stvresd": ("stvresd_code", "stvresd_desc"),
+        "gorrace": ("gorrace_race_cde", "gorrace_desc"),
+        "smrprle": ("smrprle_program", "smrprle_program_desc", "smrprle_curr_ind"),
     }
-    for extract, sources in parts.items():
-        for name, derive in sources.items():
-            if tables[name] is None and tables[extract] is not None:
-                tables[name] = derive(tables[extract])
+    for name, wanted in columns.items():
+        if tables[name] is None and tables["code_names"] is not None:
+            tables[name] = compact.names(tables["code_names"], name, *wanted)
 
 
 def cohort_inputs(spark: SparkSession, root: str) -> cohort.CohortInputs:
@@ -368,7 +363,7 @@ def cohort_inputs(spark: SparkSession, root: str) -> cohort.CohortInputs:
         "rpratrm", "stvresd", "sfrblpa", "supplemental", "stvterm", "stvcoll", "student_term_level",
         "person_record", "term_record", "code_names",
     )}
-    _from_compact(opt)
+    _names_from_compact(opt)
     facts = opt["student_term_level"]
 
     def names(table: str, derive):
@@ -399,6 +394,8 @@ def cohort_inputs(spark: SparkSession, root: str) -> cohort.CohortInputs:
         supplemental=opt["supplemental"],
         term_names=names("stvterm", lookups.term_names),
         college_names=names("stvcoll", lookups.college_names),
+        persons=opt["person_record"],
+        terms=opt["term_record"],
     )
 
 

@@ -17,7 +17,7 @@ The multiplication is applied as a weight, without building the pairs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,7 @@ from termwise.operators.lists import ListSpec, ordered_lists
 from termwise.plans import comments, demographics, holds, registration, scores
 from termwise.plans.records import entering_cohort, entering_cohorts_all_terms, first_term_flag, student_term_snapshot
 from termwise.plans.registration import ENROLLED, enrolled_courses
+from termwise.sources import compact
 from termwise.sources.tables import materialize
 
 KEY = "student_pidm"
@@ -61,6 +62,25 @@ class CohortInputs:
     supplemental: DataFrame | None = None
     term_names: DataFrame | None = None
     college_names: DataFrame | None = None
+    # Compact extracts that stand for several of the sources above (see ``sources.compact``).
+    persons: DataFrame | None = None
+    terms: DataFrame | None = None
+
+
+def with_extracts(inp: CohortInputs, members: DataFrame, rules: Rules) -> CohortInputs:
+    """Take the sources that a site keeps only in compact extracts from those.
+
+    Each extract is read once, for cohort members (and the target term), and stored: it is small then.
+    """
+    found = {}
+    if inp.persons is not None:
+        persons = materialize(compact.of_persons(inp.persons, members))
+        found |= {"gpa_hours": compact.gpa_hours, "person_info": compact.person_info, "race_rows": compact.race_rows, "supplemental": compact.supplemental}
+        found = {name: derive(persons, once=True) for name, derive in found.items()}
+    if inp.terms is not None:
+        terms = materialize(compact.of_term(inp.terms, members, rules.target_term))
+        found |= {name: derive(terms, once=True) for name, derive in {"headers": compact.headers, "awards": compact.awards, "blocks": compact.blocks}.items()}
+    return replace(inp, **{name: rows for name, rows in found.items() if getattr(inp, name) is None})
 
 
 def _restrict(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
@@ -90,8 +110,9 @@ def cohort_people(enrolled: DataFrame, history: DataFrame, rules: Rules) -> Data
 
 @dataclass
 class Cohort:
-    """The classified registrations, the cohort members, and the size-checked member keys."""
+    """The inputs, the classified registrations, the cohort members, and the size-checked member keys."""
 
+    inputs: CohortInputs
     enrolled_all: DataFrame
     people: DataFrame
     members: DataFrame
@@ -107,7 +128,8 @@ def resolve_cohort(inp: "CohortInputs", rules: Rules = DEFAULT) -> Cohort:
     people = cohort_people(enrolled_all, inp.history, rules)
     keys = people.select(F.col(KEY).alias("_member"))
     small = is_small(keys)
-    return Cohort(enrolled_all, people, F.broadcast(keys) if small else keys, small)
+    members = F.broadcast(keys) if small else keys
+    return Cohort(with_extracts(inp, members, rules), enrolled_all, people, members, small)
 
 
 def cohort_credit_load(enrolled: DataFrame, history: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
@@ -141,7 +163,7 @@ def cohort_term_summary(inp: CohortInputs, rules: Rules = DEFAULT, cohort: Cohor
     prior and wait-listed lists, holds, earned hours and AP courses."""
     fix = rules.corrected
     c = cohort or resolve_cohort(inp, rules)
-    people, members = c.people, c.members
+    inp, people, members = c.inputs, c.people, c.members
     enrolled = _restrict(c.enrolled_all, "sfrstcr_pidm", members)
     term_rows = enrolled.filter(
         (F.col("stvrsts_incl_sect_enrl") == ENROLLED) & (F.col("sfrstcr_term_code") == rules.target_term)
@@ -416,8 +438,8 @@ def incoming_cohort_profile(inp: CohortInputs, rules: Rules = DEFAULT, with_key:
     """
     fix = rules.corrected
     c = resolve_cohort(inp, rules)
+    inp, members = c.inputs, c.members
     summary = cohort_term_summary(inp, rules, c)
-    members = c.members
     people = c.people.select(KEY)
 
     if inp.person_info is not None and inp.race_rows is not None and inp.race_names is not None:

@@ -115,6 +115,7 @@ def test_offers_and_blocks_come_from_the_target_term(spark):
 def test_corrected_profile_has_one_row_per_member_when_sources_repeat(spark):
     root = data_dir("sf0.001")
     inputs = jobs.cohort_inputs(spark, root)
+    inputs.person_info, inputs.headers = compact.person_info(inputs.persons), compact.headers(inputs.terms)
     for name in ("programs", "person_info", "identity", "headers"):
         rows = getattr(inputs, name)
         setattr(inputs, name, rows.unionByName(rows))
@@ -122,6 +123,14 @@ def test_corrected_profile_has_one_row_per_member_when_sources_repeat(spark):
     assert cohort.incoming_cohort_profile(inputs, Rules(corrected=True)).count() == members
 
 
+def test_cohort_report_reads_each_compact_extract_once(spark):
+    root = data_dir("sf0.001")
+    report = jobs.incoming_cohort_profile_corrected(spark, root)
+    # What is left to run joins stored rows: both extracts were read for the members alone.
+    assert not [f for f in report.inputFiles() if "person_record" in f or "term_record" in f]
+    assert report.count() == jobs.cohort_credit_load(spark, root).count()
+
+
 def test_cohort_members_are_entering_freshmen_with_a_credit_load(spark):
     root = data_dir("odd")
     members = {r["student_pidm"] for r in jobs.entering_cohort(spark, root).collect()}
