@@ -23,6 +23,7 @@ from termwise.llm.samples import read
 
 # Items that one index holds; a larger test set is split over several indexes.
 INDEX_ITEMS = 2_048
+ROUNDING = 1e-4
 BLOCKS = 64
 
 LEAK = T.ArrayType(
@@ -107,7 +108,8 @@ class ItemIndex:
         both = sums[:-1].copy()
         follows = np.flatnonzero(owner[1:] == owner[:-1])
         both[follows] += sums[follows + 1]
-        passages, blocks = np.nonzero(both >= least)
+        # Block maxima and their sums are rounded, so a block that falls short by no more than that is looked at too.
+        passages, blocks = np.nonzero(both >= least * (1 - ROUNDING))
         first = np.searchsorted(chunk, np.arange(len(owner) + 2))
         last_passage, terms = -1, set()
         for p, block in zip(passages.tolist(), blocks.tolist()):
