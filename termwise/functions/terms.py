@@ -40,10 +40,10 @@ def term_start_date(term: Column, season_start: dict[str, tuple[int, int]] | Non
     return out
 
 
-def next_term_same_season(term: Column) -> Column:
-    """The term one year later in the same season: ``202140`` -> ``202240``."""
+def next_term_same_season(term: Column, years: int = 1) -> Column:
+    """The term some years later (one by default) in the same season: ``202140`` -> ``202240``."""
     year = F.substring(term, 1, 4).try_cast("int")
-    return F.concat(F.lpad((year + 1).cast("string"), 4, "0"), F.substring(term, 5, 2))
+    return F.concat(F.lpad((year + years).cast("string"), 4, "0"), F.substring(term, 5, 2))
 
 
 def day_of(ts: Column) -> Column:

@@ -489,6 +489,18 @@ def unmatched_codes(spark: SparkSession, root: str) -> DataFrame:
     return planning.unmatched_codes(*[read_table(spark, root, t) for t in tables])
 
 
+def waitlist_offers(spark: SparkSession, root: str) -> DataFrame:
+    return planning.waitlist_offers(*[read_table(spark, root, t) for t in ("sfrstcr", "stvrsts", "ssbsect")])
+
+
+def enrollment_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return planning.enrollment_forecast(registration_pace(spark, root))
+
+
+def college_moves(spark: SparkSession, root: str) -> DataFrame:
+    return careers.college_moves(student_term_snapshot(spark, root))
+
+
 def exam_slots(spark: SparkSession, root: str) -> DataFrame:
     return planning.exam_slots(*[read_table(spark, root, t) for t in ("sfrstcr", "stvrsts", "ssbsect")])
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from termwise.functions.terms import next_term_same_season
 from termwise.operators.joins import small_side
 from termwise.plans.registration import ENROLLED
 from termwise.sources.tables import materialize
@@ -49,6 +50,29 @@ def time_to_departure(members: DataFrame, enrolled: DataFrame) -> DataFrame:
     return risk.withColumn("still_enrolled_share", stayed)
 
 
+def college_moves(snapshot: DataFrame, season: str = "40") -> DataFrame:
+    """How students move between colleges from one fall to the next: those who stayed, moved, left or joined.
+
+    ``snapshot`` is the student-term snapshot. Both falls of a student meet in one aggregate; a pair of falls counts
+    only if both have students. A NULL college is a college of its own.
+    """
+    falls = snapshot.filter(F.col("term_code").endswith(season)).select("term_code", "student_pidm", F.struct("coll_code").alias("_coll"))
+    before = falls.select("term_code", "student_pidm", F.col("_coll").alias("_from"), F.lit(None).cast("struct<coll_code: string>").alias("_to"))
+    after = falls.select(next_term_same_season(F.col("term_code"), -1).alias("term_code"), "student_pidm", F.lit(None).cast("struct<coll_code: string>").alias("_from"), F.col("_coll").alias("_to"))
+    both = before.unionByName(after).groupBy("term_code", "student_pidm").agg(F.max("_from").alias("_from"), F.max("_to").alias("_to"))
+    movement = (
+        F.when(F.col("_to").isNull(), "left")
+        .when(F.col("_from").isNull(), "joined")
+        .when(F.col("_from.coll_code").eqNullSafe(F.col("_to.coll_code")), "stayed")
+        .otherwise("moved")
+    )
+    ways = both.groupBy("term_code", movement.alias("movement"), F.col("_from.coll_code").alias("from_coll"), F.col("_to.coll_code").alias("to_coll"))
+    counts = materialize(ways.agg(F.count(F.lit(1)).alias("students")))
+    follows = F.max(F.col("movement") != "left").alias("_after")
+    known = counts.groupBy("term_code").agg(F.max(F.col("movement") != "joined").alias("_before"), follows).filter("_before AND _after")
+    return counts.join(F.broadcast(known.select("term_code")), "term_code", "left_semi")
+
+
 def course_sequences(taken: DataFrame, least_share: float = 0.01, least_students: int = 5) -> DataFrame:
     """The orders of two or more courses, each in a later term than the one before, that many students follow.
 

@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 from termwise.config import DEFAULT, Rules
 from termwise.functions.terms import day_of, next_term_same_season
 from termwise.functions.text import recode
+from termwise.operators.intervals import running
 from termwise.operators.joins import small_side
 from termwise.plans.registration import ENROLLED, WAITLISTED, active_sections, term_credit_load, with_sections
 from termwise.sources.tables import materialize
@@ -20,7 +21,7 @@ COURSE = ["term_code", "subj_code", "crse_numb"]
 def _registered_in_sections(regs: DataFrame, statuses: DataFrame, sections: DataFrame, rules: Rules) -> DataFrame:
     """Registrations of all levels and campuses in active sections, with ``_incl`` from the status."""
     codes = small_side(statuses.select("stvrsts_code", F.col("stvrsts_incl_sect_enrl").alias("_incl")))
-    rows = regs.select("sfrstcr_term_code", "sfrstcr_pidm", "sfrstcr_crn", "sfrstcr_rsts_code")
+    rows = regs.select("sfrstcr_term_code", "sfrstcr_pidm", "sfrstcr_crn", "sfrstcr_rsts_code", "sfrstcr_activity_date")
     rows = rows.join(codes, F.col("sfrstcr_rsts_code") == F.col("stvrsts_code"), "left")
     return with_sections(rows, active_sections(sections, rules), "inner")
 
@@ -86,6 +87,33 @@ FROM o LEFT JOIN tally USING (t, j, n) LEFT JOIN unmet USING (t, j, n)
 """
 
 
+def waitlist_offers(regs: DataFrame, statuses: DataFrame, sections: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """Every waitlisted registration with its place in the section's queue, and whether a free seat can be offered.
+
+    Who was waitlisted first goes first, the lesser person key among equal times. Places are counted day by
+    day, so the queue of a section that very many students want is spread over tasks.
+    """
+    enrolled = F.coalesce(F.col("_incl") == ENROLLED, F.lit(False))
+    waiting = F.coalesce(F.col("sfrstcr_rsts_code") == WAITLISTED, F.lit(False)) & ~enrolled
+    section = ["term_code", "crn"]
+    rows = _registered_in_sections(regs, statuses, sections, rules).select(
+        F.col("sfrstcr_term_code").alias("term_code"), F.col("sfrstcr_crn").alias("crn"), F.col("sfrstcr_pidm").alias("pidm"),
+        F.col("sfrstcr_activity_date").alias("_since"), enrolled.alias("_in"), waiting.alias("_wait"),
+    )
+    once = rows.groupBy(*section, "pidm").agg(F.max("_in").alias("_in"), F.max("_wait").alias("_wait"), F.min("_since").alias("_since"))
+    queue = once.filter(F.col("_wait") & ~F.col("_in")).select(*section, "pidm", F.struct("_since", "pidm").alias("_order"), F.lit(1).alias("_one"))
+    day = F.coalesce(F.to_date("_order._since"), F.lit("0001-01-01").cast("date"))
+    placed = running(materialize(queue), section, "_order", day, "_one", "position", fold=F.sum)
+    seats = sections.filter(F.col("ssbsect_ssts_code") == rules.active_section).select(
+        F.col("ssbsect_term_code").alias("term_code"), F.col("ssbsect_crn").alias("crn"), "ssbsect_max_enrl"
+    )
+    taken = once.filter("_in").groupBy(*section).agg(F.count(F.lit(1)).alias("_taken"))
+    free = F.greatest(F.coalesce(F.col("ssbsect_max_enrl") - F.coalesce("_taken", F.lit(0)), F.lit(0)), F.lit(0)).cast("int")
+    open_seats = seats.join(taken, section, "left").select(*section, free.alias("free_seats"))
+    out = placed.join(open_seats, section).withColumn("position", F.col("position").cast("int"))
+    return out.select(*section, "pidm", "position", "free_seats", (F.col("position") <= F.col("free_seats")).alias("offered"))
+
+
 def courses_taken(regs: DataFrame, statuses: DataFrame, sections: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
     """Registrations that count as taking a course: any level and campus, enrolled, in an active section."""
     return _registered_in_sections(regs, statuses, sections, rules).filter(F.col("_incl") == ENROLLED)
@@ -200,6 +228,26 @@ FROM d
 """
 
 
+def enrollment_forecast(pace: DataFrame, first_week: int = -12) -> DataFrame:
+    """The final number of students of every term, forecast in each week before it starts.
+
+    ``pace`` is the result of ``registration_pace``. The forecast divides a term's students to date by the share of all
+    students that earlier terms together had by the same week; so it uses nothing later than that week. If no
+    earlier term had anyone by then, it is their mean size. The earliest term has no forecast.
+    """
+    pace = materialize(pace.select("term_code", "week", "students_to_date"))
+    spans = pace.groupBy("term_code").agg(F.min("week").alias("_first"), F.max("week").alias("_last"), F.max("students_to_date").alias("final_students"))
+    weeks = spans.select("*", F.explode(F.sequence(F.lit(first_week), F.lit(-1))).alias("week")).join(pace, ["term_code", "week"], "left")
+    by_then = F.when(F.col("week") < F.col("_first"), 0).when(F.col("week") > F.col("_last"), F.col("final_students")).otherwise(F.col("students_to_date"))
+    earlier = Window.partitionBy("week").orderBy("term_code").rowsBetween(Window.unboundedPreceding, -1)
+    known = weeks.withColumn("_by_then", by_then).select(
+        "*", F.sum("_by_then").over(earlier).alias("_had"), F.sum("final_students").over(earlier).alias("_got"), F.avg("final_students").over(earlier).alias("_mean")
+    )
+    usual = F.when(F.col("_had") > 0, F.col("students_to_date") * F.col("_got") / F.col("_had")).otherwise(F.col("_mean"))
+    out = known.filter(F.col("students_to_date").isNotNull() & F.col("_mean").isNotNull())
+    return out.select("term_code", "week", "students_to_date", F.greatest(usual, F.col("students_to_date").cast("double")).alias("forecast"), "final_students")
+
+
 def entering_class_trend(
     members: DataFrame,
     enrolled: DataFrame,
