@@ -3,8 +3,9 @@
 The probability of a word w after v is (c(v, w) + m p(w)) / (c(v) + m), p being the add-one unigram
 probability. Its logarithm is a sum of terms, each of which one shard of the model can give: words are
 dealt to shards by hash, each shard counts its own part of the corpus, builds an n-gram trie and
-returns sums per text. Words so frequent that one shard would grow with them are few, and are scored
-where the text is read, from a small table of their counts.
+returns sums per text. Words so frequent that one shard would grow with them are few. A small table
+holds their counts; where one follows another, the pair has a shard of its own, or, if it is frequent
+too, is scored where the text is read. So no shard gets more than a set number of tokens for one word.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,14 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm.arrays import slices, texts, words
+from termwise.llm.arrays import mix64, slices, texts, words
 from termwise.llm.ngram_trie import NgramTrie
 from termwise.llm.samples import in_fold, read
 from termwise.sources.tables import materialize
 
 END, START = np.uint64(0xE0D), np.uint64(0x57A)
-# A word with more than this share of all tokens is frequent; there are at most as many as its inverse.
+# A word or pair is frequent above this share of all tokens, and always above a quarter of a shard.
 FREQUENT_SHARE = 1 / 256
+FREQUENT_PAIR_SHARE = 1 / (1 << 20)
 SHARD_TOKENS = 2_500_000
 SENT_TOKENS = 1_000_000
 # Tokens that are looked up in a shard's trie at a time.
@@ -37,19 +39,40 @@ ASKED_TOKENS = 250_000
 SENT_SUMS = (np.float32, np.float64, np.float32)
 
 
+def _find(sorted_: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Place of each value in a rising array, or -1."""
+    if not len(sorted_):
+        return np.full(len(asked), -1)
+    at = np.minimum(np.searchsorted(sorted_, asked), len(sorted_) - 1)
+    return np.where(sorted_[at] == asked, at, -1)
+
+
 @dataclass
 class Frequent:
-    """Frequent words (rising hashes) with their counts, and how often each follows each; the last row is the start of a text."""
+    """Frequent words (rising hashes) and frequent pairs of them (rising codes), each with its counts."""
 
     words: np.ndarray
     counts: np.ndarray
     pairs: np.ndarray
+    times: np.ndarray
 
     def rank(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
+        return _find(self.words, hashes)
+
+    def codes(self, token: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """A code for each pair of frequent words, else -1. The start of a text counts as a frequent word."""
+        width = len(self.words)
+        a, b = np.where(before == START, width, self.rank(before)), self.rank(token)
+        return np.where((a >= 0) & (b >= 0), a * width + b, -1)
+
+    def homes(self, token: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each token's pair among the frequent ones, and for the others (-1) the hash that picks a shard.
+
+        A rare word has one home, and so has what frequent words follow it; two frequent words have one for the pair.
+        """
+        code = self.codes(token, before)
+        home = np.where(self.rank(token) < 0, token, np.where(code < 0, before, mix64(token + np.uint64(3) * before)))
+        return _find(self.pairs, code), home
 
 
 def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,23 +86,23 @@ def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, token, before
 
 
-def _counts(docs: DataFrame) -> DataFrame:
-    """(token, n): how often the training texts hold each token."""
+def _counts(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """(key, n): how often the training texts hold each key; ``keys`` gives those of (token, token before)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
-            token, number = np.unique(np.concatenate([t for t, _ in held]), return_inverse=True)
-            return token, np.bincount(number, np.concatenate([n for _, n in held])).astype(np.int64)
+            key, number = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+            return key, np.bincount(number, np.concatenate([n for _, n in held])).astype(np.int64)
 
         def out() -> pa.RecordBatch:
-            token, n = merged()
-            return pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n)], ["token", "n"])
+            key, n = merged()
+            return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
         for batch in slices(batches):
-            held.append(np.unique(tokens(batch)[1], return_counts=True))
-            if sum(len(t) for t, _ in held) > SENT_TOKENS:
+            held.append(np.unique(keys(*tokens(batch)[1:]), return_counts=True))
+            if sum(len(k) for k, _ in held) > SENT_TOKENS:
                 held = [merged()]
                 if len(held[0][0]) > SENT_TOKENS // 2:
                     yield out()
@@ -87,29 +110,28 @@ def _counts(docs: DataFrame) -> DataFrame:
         if held:
             yield out()
 
-    return docs.filter(~F.col("held_out")).select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return docs.filter(~F.col("held_out")).select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _above(counts: DataFrame, least: float, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Keys counted more than ``least`` times, rising, with their counts: at most one for every ``least`` tokens."""
+    found = counts.filter(F.col("n") > least).toArrow()
+    key, n = (found.column(c).to_numpy().astype(np.int64) for c in ("key", "n"))
+    order = np.argsort(key.view(kind))
+    return key.view(kind)[order], n[order]
 
 
 def _frequent(docs: DataFrame, counts: DataFrame, total: int) -> Frequent:
-    top = sorted((np.int64(r["token"]).view(np.uint64), r["n"]) for r in counts.filter(F.col("n") > total * FREQUENT_SHARE).collect())
-    found = Frequent(np.array([t for t, _ in top], np.uint64), np.array([n for _, n in top], np.int64), np.zeros((0, 0)))
-    width = len(top)
+    none = np.zeros(0, np.int64)
+    found = Frequent(*_above(counts, min(total * FREQUENT_SHARE, SHARD_TOKENS / 4), np.uint64), none, none)
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((width + 1) * width, dtype=np.int64)
-        for batch in slices(batches):
-            _, token, before = tokens(batch)
-            a, b = np.where(before == START, width, found.rank(before)), found.rank(token)
-            both = (a >= 0) & (b >= 0)
-            seen += np.bincount(a[both] * width + b[both], minlength=len(seen))
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["pair", "n"])
+    def pairs(token: np.ndarray, before: np.ndarray) -> np.ndarray:
+        code = found.codes(token, before)
+        return code[code >= 0]
 
-    rows = docs.filter(~F.col("held_out")).select("text").mapInArrow(pair, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
-    pairs = np.zeros((width + 1) * width)
-    pairs[[r["pair"] for r in rows]] = [r["n"] for r in rows]
-    found.pairs = pairs.reshape(width + 1, width)
-    return found
+    if not len(found.words):
+        return found
+    return Frequent(found.words, found.counts, *_above(_counts(docs, pairs), min(total * FREQUENT_PAIR_SHARE, SHARD_TOKENS / 4), np.int64))
 
 
 def score_texts(docs: DataFrame, prior: float = 500.0) -> DataFrame:
@@ -119,7 +141,7 @@ def score_texts(docs: DataFrame, prior: float = 500.0) -> DataFrame:
     base_score (add-one unigram log10 probability) and score (the model's log10 probability, rounded to
     16 bits for each token). A null text counts as empty: just an end. ``prior`` is the m above.
     """
-    counts = materialize(_counts(docs))
+    counts = materialize(_counts(docs, lambda token, before: token))
     stats = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     total, space = stats["n"] or 0, (stats["n"] or 0) + stats["v"] + 1
     trained = docs.filter(~F.col("held_out")).count()
@@ -136,8 +158,8 @@ def score_texts(docs: DataFrame, prior: float = 500.0) -> DataFrame:
             ids = pa.concat_arrays([b.column("doc_id") for b, *_ in held])
             train = ~np.concatenate([b.column("held_out").to_numpy(zero_copy_only=False) for b, *_ in held])
             row, token, before = (np.concatenate(x) for x in zip(*[t for _, *t in held]))
-            size, common, past = len(train), frequent.rank(token), frequent.rank(before)
-            past = np.where(before == START, len(frequent.words), past)
+            size, common = len(train), frequent.rank(token)
+            pair, home = frequent.homes(token, before)
             sums = np.zeros((4, size))  # score, log10(c + 1), known tokens, tokens
             sums[3] = np.bincount(row, minlength=size)
             known = np.flatnonzero(common >= 0)
@@ -146,13 +168,11 @@ def score_texts(docs: DataFrame, prior: float = 500.0) -> DataFrame:
             sums[0] = -np.bincount(row[known], spend, minlength=size) - np.log10(trained + prior)
             sums[1] = np.bincount(row[known], np.log10(n + 1), minlength=size)
             sums[2] = np.bincount(row[known], minlength=size)
-            here = np.flatnonzero((common >= 0) & (past >= 0))
-            gain = np.log10(frequent.pairs[past[here], common[here]] + prior * (frequent.counts[common[here]] + 1) / space)
+            here = np.flatnonzero(pair >= 0)
+            gain = np.log10(frequent.times[pair[here]] + prior * (frequent.counts[common[here]] + 1) / space)
             sums[0] += np.bincount(row[here], gain, minlength=size)
-            # A rare word goes to its own shard, a frequent one after a rare one to that of the rare one.
-            gone = np.flatnonzero((common < 0) | (past < 0))
-            home = np.where(common[gone] < 0, token[gone], before[gone])
-            shard = ((home >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+            gone = np.flatnonzero(pair < 0)
+            shard = ((home[gone] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
             order = np.lexsort((token[gone], shard))
             gone, shard = gone[order], shard[order]
             present, starts = np.unique(shard, return_index=True)

@@ -242,6 +242,21 @@ def test_likelihood_matches_plain_counts(spark, docs, empty, monkeypatch):
     assert language_model.score_texts(empty.select("doc_id", "text", F.lit(False).alias("held_out"))).count() == 0
 
 
+def test_no_word_sends_more_than_its_share_to_a_shard(spark, monkeypatch):
+    # Made-up texts in which two words that always stand together each make up 1/300 of all tokens.
+    rng = np.random.default_rng(8)
+    texts = [" ".join(["salt lake" if n % 300 == 0 else f"w{rng.integers(0, 9000)}" for n in range(3000)]) for _ in range(40)]
+    made = spark.createDataFrame([(i, t, i % 4 == 1) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 1000)
+    counts = language_model._counts(made, lambda token, before: token)
+    frequent = language_model._frequent(made, counts, 90_000)
+    assert {arrays.hash_word("salt"), arrays.hash_word("lake")} <= set(frequent.words.tolist())
+    _, token, before = language_model.tokens(made.filter("not held_out").toArrow().combine_chunks().to_batches()[0])
+    pair, home = frequent.homes(token, before)
+    assert np.unique(home[pair < 0], return_counts=True)[1].max() <= 2 * 1000 / 4
+    assert (pair[(token == arrays.hash_word("lake"))] >= 0).all()
+
+
 def test_forward_backward_matches_all_paths():
     rng = np.random.default_rng(6)
     rows, emit, moves = np.repeat([0, 2, 3], [4, 1, 3]), rng.normal(size=8), rng.normal(size=(2, 2))
