@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, with MaxScore pruning.
 
-The components of a vector are its terms; a shard of rows keeps one posting list per component. For a
-query, no row can gain more from a component than the query's value times the shard's extreme. The
-components with the largest such bounds are essential: their postings are traversed for all rows.
-The others are probed only for rows that could still reach the k-th best score found so far. Every
-shard gives its own k best rows for each query, and these are merged.
+The components of a vector are its terms; a shard of rows keeps one posting list per component. The
+extremes of a list bound what a row can gain from it, over the least that any row gets there. Lists
+are non-essential while all their gains together can't lift a row to the k-th best score known; the
+others are essential and traversed for all rows. The non-essential lists are probed only for rows that
+could still reach that score. Every shard gives its own k best rows for each query, and these are merged.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from termwise.llm.samples import read
 
 SHARD_ROWS = 16_384
-QUERY_ROWS = 1_024
+QUERY_ROWS = 8_192
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -32,6 +32,15 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return out
 
 
+def essential_lists(least: np.ndarray, most: np.ndarray, floor: float) -> int:
+    """How many lists are essential: a row with the least of each of them can't reach ``floor`` by the rest.
+
+    ``least`` and ``most`` hold what all lists from a place on can give, the list of the widest range first.
+    """
+    short = np.flatnonzero(least[0] - least + most < floor)
+    return int(short[0]) if len(short) else len(least) - 1
+
+
 class Shard:
     """Posting lists of some rows, one list per component, and the extremes of each list."""
 
@@ -48,26 +57,28 @@ class Shard:
         """The ``k`` best rows but ``own`` as (positions, scores), best first, ties to the smaller ID."""
         width = min(len(query), len(self.lists))
         q = query[:width].astype(self.kind)
-        bounds = np.maximum(query[:width] * self.low[:width], query[:width] * self.high[:width])
-        order = np.argsort(-(bounds - np.minimum(query[:width] * self.low[:width], query[:width] * self.high[:width])), kind="stable")
-        left = np.r_[np.cumsum(bounds[order][::-1])[::-1], 0]
+        ends = np.sort([query[:width] * self.low[:width], query[:width] * self.high[:width]], axis=0)
+        order = np.argsort(ends[0] - ends[1], kind="stable")
+        # The least and the most that a row can get from all lists from a place in the order on.
+        least, most = (np.r_[np.cumsum(e[order][::-1])[::-1], 0] for e in ends)
         others = self.ids != own
         first = np.flatnonzero(others[: 16 * k])
-        known = q @ self.lists[:width, first] if width else np.zeros(len(first))
+        known = q @ self.lists[:width, first]
         floor = np.partition(known, len(known) - k)[len(known) - k] if len(known) >= k else -math.inf
-        # The essential half is summed for all rows, the rest only while a row can still reach the floor.
-        essential = order[: (width + 1) // 2]
-        score = q[essential] @ self.lists[essential] if width else np.zeros(len(self.ids), self.kind)
-        rows = np.flatnonzero(others & (score + left[len(essential)] >= floor))
-        score = score[rows]
-        for at in range(len(essential), width, step):
-            probed = order[at : at + step]
-            score = score + q[probed] @ self.lists[probed][:, rows]
-            if len(rows) > k:
-                sure = score + np.minimum(query[:width] * self.low[:width], query[:width] * self.high[:width])[order[at + step :]].sum()
-                floor = max(floor, np.partition(sure, len(sure) - k)[len(sure) - k])
-            alive = score + left[min(at + step, width)] >= floor
-            rows, score = rows[alive], score[alive]
+        cut = essential_lists(least, most, floor)
+        score = q[order[:cut]] @ self.lists[order[:cut]]
+        rows, spare = np.arange(len(self.ids)), k + len(others) - np.count_nonzero(others)
+        for at in [*range(cut, width, step), width]:
+            if len(rows) > spare:
+                floor = max(floor, np.partition(score, len(score) - spare)[len(score) - spare] + least[at])
+            alive = np.flatnonzero(score + most[at] >= floor)
+            # Reading whole lists is faster than picking rows from them while most rows are left.
+            if len(alive) < len(rows) / 4 or at == width:
+                rows, score = rows[alive], score[alive]
+            if at < width:
+                probed = self.lists[order[at : at + step]]
+                score = score + q[order[at : at + step]] @ (probed if len(rows) == len(self.ids) else probed[:, rows])
+        rows, score = rows[others[rows]], score[others[rows]]
         best = np.lexsort((self.ids[rows], -score))[:k]
         return rows[best], score[best]
 

@@ -179,6 +179,12 @@ def test_top_matches_are_exact(spark):
         assert got[q] == [(i, score[i]) for i in best]
 
 
+def test_essential_lists_follow_from_the_bounds():
+    # Ranges 10, 6 and 2 with a least of 0 each; the rest after a list gives at most 18, 8, 2, 0.
+    least, most = np.zeros(4), np.array([18, 8, 2, 0])
+    assert [topk.essential_lists(least, most, floor) for floor in (-np.inf, 0, 2, 3, 8, 9, 18)] == [3, 3, 3, 2, 2, 1, 1]
+
+
 def test_leaks_are_found_and_clean_texts_left(spark, docs, empty):
     items = [(1, "which word follows the seventh lamp of the old harbour wall\nit is the lantern word"), (2, "short one. yes"), (3, None), (4, "")]
     bench = spark.createDataFrame(items, "item_id long, text string")
