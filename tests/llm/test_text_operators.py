@@ -196,6 +196,57 @@ def test_leaks_are_found_and_clean_texts_left(spark, docs, empty):
     assert leaks.find_leaks(empty, bench).count() == 0
 
 
+def test_leaks_match_scoring_every_item_for_every_passage(monkeypatch):
+    # Made-up items: runs of words of made-up texts, some with other words between.
+    monkeypatch.setattr(leaks, "WALKED", 7)
+    rng = np.random.default_rng(5)
+    made = [t for t in made_texts(150) if t]
+    items = []
+    for i in range(140):
+        of = made[rng.integers(0, len(made))].split() or ["blank"]
+        start = rng.integers(0, len(of))
+        part = [w if rng.random() < 0.93 else "other" for w in of[start : start + rng.integers(3, 40)]]
+        items.append((i, " ".join(part[:-3]) + "\n" + " ".join(part[-3:])))
+    index, found = leaks.ItemIndex(items), 0
+    lengths = {i: len(t.split()) for i, t in items}
+    df = collections.Counter(w for _, t in items for w in set(words_of(t)))
+    mean, step = sum(lengths.values()) / len(items), max(32, max(lengths.values()) + 4)
+    gains = {}
+    for i, t in items:
+        own = {
+            w: math.log1p((len(items) - df[w] + 0.5) / (df[w] + 0.5)) * c * 2.2 / (c + 1.2 * (0.25 + 0.75 * lengths[i] / mean))
+            for w, c in collections.Counter(words_of(t)).items()
+        }
+        gains[i] = {w: g / sum(own.values()) for w, g in own.items()}
+    got = index.find(arrays.words(arrays.texts(pa.array(made))), 0.5, 0.5)
+    hashed = lambda part: arrays.words(arrays.texts(pa.array([part]))).hashes
+    parts = {i: [hashed(x) for x in leaks.split_item(t)] for i, t in items}
+    for row, text in enumerate(made):
+        want, w = {}, words_of(text)
+        for start in range(0, len(w), step):
+            passage = w[start : start + 2 * step]
+            held = hashed(" ".join(passage))
+            for i, (question, answer) in parts.items():
+                score = sum(gains[i].get(x, 0) for x in set(passage))
+                if score < 0.5:
+                    continue
+                shares = leaks.overlap(question, held), leaks.overlap(answer, held)
+                if min(shares) >= 0.5 or leaks.overlap(np.r_[question, answer], held) >= 0.8:
+                    want[i] = max(score, want.get(i, 0))
+        assert got.get(row, {}).keys() == want.keys()
+        assert all(abs(got[row][i][0] - want[i]) < 1e-3 for i in want)
+        found += len(want)
+    assert found > 100
+
+
+def test_one_long_item_leaves_passages_short(spark):
+    item = "the third bell rang before the tide turned\nat noon"
+    items = [(1, item), (2, " ".join(f"word{i}" for i in range(4000)) + ". end"), (1, "a second text of the first item\nwith its answer")]
+    planted = [(1, "filler words " * 900 + item + " more filler" * 900), (2, items[1][1]), (3, item + " " + items[2][1])]
+    found = leaks.find_leaks(spark.createDataFrame(planted, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in found.collect()} == {1: [1], 2: [2], 3: [1]}
+
+
 def test_token_counts_match_a_plain_split(spark, docs):
     pieces = {c: -9.0 for c in "abdegilmnorstu" + tokens.MARK} | {"an": -5.0, "st": -5.0, "to": -5.5, tokens.MARK + "a": -6.0, "ing": -4.0, "mon": -7.0, "on": -6.0}
     vocabulary = tokens.Vocabulary.of(pieces)
