@@ -30,7 +30,7 @@ from termwise.sources.tables import materialize
 END, START = np.uint64(0xE0D), np.uint64(0x57A)
 # A word or pair is frequent above this share of all tokens, and always above a quarter of a shard.
 FREQUENT_SHARE = 1 / 256
-FREQUENT_PAIR_SHARE = 1 / (1 << 20)
+FREQUENT_PAIR_SHARE = 1 / (1 << 22)
 SHARD_TOKENS = 2_500_000
 SENT_TOKENS = 1_000_000
 # Tokens that are looked up in a shard's trie at a time.
@@ -59,20 +59,26 @@ class Frequent:
     def rank(self, hashes: np.ndarray) -> np.ndarray:
         return _find(self.words, hashes)
 
-    def codes(self, token: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """A code for each pair of frequent words, else -1. The start of a text counts as a frequent word."""
+    def codes(self, rank: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """A code for each frequent word after a frequent one, else -1; the start of a text counts as frequent.
+
+        ``rank`` and ``before`` are those of all tokens of some texts in order.
+        """
         width = len(self.words)
-        a, b = np.where(before == START, width, self.rank(before)), self.rank(token)
-        return np.where((a >= 0) & (b >= 0), a * width + b, -1)
+        past = np.where(before == START, width, np.r_[-1, rank[:-1]][: len(rank)])
+        return np.where((rank >= 0) & (past >= 0), past * width + rank, -1)
 
-    def homes(self, token: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def homes(self, token: np.ndarray, before: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each token's pair among the frequent ones, and for the others (-1) the hash that picks a shard.
 
         A rare word has one home, and so has what frequent words follow it; two frequent words have one for the pair.
         """
-        code = self.codes(token, before)
-        home = np.where(self.rank(token) < 0, token, np.where(code < 0, before, mix64(token + np.uint64(3) * before)))
-        return _find(self.pairs, code), home
+        code = self.codes(rank, before)
+        both = np.flatnonzero(code >= 0)
+        home = np.where(rank < 0, token, before)
+        home[both] = mix64(token[both] + np.uint64(3) * before[both])
+        code[both] = _find(self.pairs, code[both])
+        return code, home
 
 
 def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,7 +132,7 @@ def _frequent(docs: DataFrame, counts: DataFrame, total: int) -> Frequent:
     found = Frequent(*_above(counts, min(total * FREQUENT_SHARE, SHARD_TOKENS / 4), np.uint64), none, none)
 
     def pairs(token: np.ndarray, before: np.ndarray) -> np.ndarray:
-        code = found.codes(token, before)
+        code = found.codes(found.rank(token), before)
         return code[code >= 0]
 
     if not len(found.words):
@@ -159,7 +165,7 @@ def score_texts(docs: DataFrame, prior: float = 500.0) -> DataFrame:
             train = ~np.concatenate([b.column("held_out").to_numpy(zero_copy_only=False) for b, *_ in held])
             row, token, before = (np.concatenate(x) for x in zip(*[t for _, *t in held]))
             size, common = len(train), frequent.rank(token)
-            pair, home = frequent.homes(token, before)
+            pair, home = frequent.homes(token, before, common)
             sums = np.zeros((4, size))  # score, log10(c + 1), known tokens, tokens
             sums[3] = np.bincount(row, minlength=size)
             known = np.flatnonzero(common >= 0)

@@ -309,7 +309,7 @@ def test_no_word_sends_more_than_its_share_to_a_shard(spark, monkeypatch):
     frequent = language_model._frequent(made, counts, 90_000)
     assert {arrays.hash_word("salt"), arrays.hash_word("lake")} <= set(frequent.words.tolist())
     _, token, before = language_model.tokens(made.filter("not held_out").toArrow().combine_chunks().to_batches()[0])
-    pair, home = frequent.homes(token, before)
+    pair, home = frequent.homes(token, before, frequent.rank(token))
     assert np.unique(home[pair < 0], return_counts=True)[1].max() <= 2 * 1000 / 4
     assert (pair[(token == arrays.hash_word("lake"))] >= 0).all()
 
