@@ -16,14 +16,20 @@ from termwise.plans.registration import ENROLLED, WAITLISTED, active_sections, t
 from termwise.sources.tables import materialize
 
 COURSE = ["term_code", "subj_code", "crse_numb"]
+REGISTRATIONS_PER_TASK = 250_000
 
 
 def _registered_in_sections(regs: DataFrame, statuses: DataFrame, sections: DataFrame, rules: Rules) -> DataFrame:
-    """Registrations of all levels and campuses in active sections, with ``_incl`` from the status."""
+    """Registrations of all levels and campuses in active sections, with ``_incl`` from the status.
+
+    They are dealt out by person, to more tasks the more there are. All reports here first reduce them to one row per
+    person and course or the like, so a task holds a bounded number of such rows, and they are not shuffled again for it.
+    """
     codes = small_side(statuses.select("stvrsts_code", F.col("stvrsts_incl_sect_enrl").alias("_incl")))
     rows = regs.select("sfrstcr_term_code", "sfrstcr_pidm", "sfrstcr_crn", "sfrstcr_rsts_code", "sfrstcr_activity_date")
     rows = rows.join(codes, F.col("sfrstcr_rsts_code") == F.col("stvrsts_code"), "left")
-    return with_sections(rows, active_sections(sections, rules), "inner")
+    tasks = regs.count() // REGISTRATIONS_PER_TASK + 1
+    return with_sections(rows, active_sections(sections, rules), "inner").repartition(tasks, "sfrstcr_pidm")
 
 
 def course_demand(regs: DataFrame, statuses: DataFrame, sections: DataFrame, rules: Rules = DEFAULT) -> DataFrame:

@@ -98,3 +98,12 @@ def test_unmatched_codes_by_hand(spark):
     none = [table(spark, t, []) for t in ("sgbstdn", "sprhold", "stvhldd", "person_record", "code_names")]
     got = {tuple(r) for r in planning.unmatched_codes(regs, statuses, sections, *none).collect()}
     assert got == {("sfrstcr_rsts_code", "ZZ", 1, 1), ("sfrstcr_rsts_code", None, 1, 1), ("sfrstcr_crn", "202140-9", 1, 1)}
+
+
+def test_registrations_are_dealt_out_by_their_number(spark, monkeypatch):
+    regs, statuses, sections = inputs(spark)
+    want = sorted(map(str, planning.course_demand(regs, statuses, sections).collect()))
+    monkeypatch.setattr(planning, "REGISTRATIONS_PER_TASK", 2)
+    rows = planning.courses_taken(regs, statuses, sections)
+    assert rows.rdd.getNumPartitions() == regs.count() // 2 + 1
+    assert sorted(map(str, planning.course_demand(regs, statuses, sections).collect())) == want
