@@ -78,37 +78,45 @@ def course_sequences(taken: DataFrame, least_share: float = 0.01, least_students
 
     ``taken`` holds one row or more per student, term and course. A sequence is listed if at least ``least_share`` of all
     students follow it, and at least ``least_students``. Sequences grow course by course. Of every student who follows a
-    listed one, only the term is kept in which they first complete it: any course of a later term extends it. An
+    listed one, only the term is kept in which they first complete it: any course of a later term extends it. Each row
+    of a course knows the term before in which the student took it, so only the first one that extends a sequence
+    counts, and extensions are summed before they are shuffled. Only those are stored whose sequence is listed. An
     extension is tried only if the sequence without its first course was listed too.
     """
     rows = taken.select(F.col("sfrstcr_pidm").alias("pidm"), F.col("sfrstcr_term_code").alias("term"), F.col("course_code").alias("course"))
     rows = materialize(rows.filter(F.col("course").isNotNull()).distinct())
     enough = max(least_students, math.ceil(round(least_share * rows.select("pidm").distinct().count(), 6)))
-
-    def listed(following: DataFrame) -> DataFrame:
-        return following.groupBy("sequence").agg(F.count(F.lit(1)).alias("students")).filter(F.col("students") >= enough)
-
-    singles = rows.groupBy("pidm", F.col("course").alias("sequence")).agg(F.min("term").alias("done"))
-    common = small_side(materialize(listed(singles)).select("sequence"))
-    rows = materialize(rows.join(common, F.col("course") == F.col("sequence"), "left_semi"))
-    following = singles.join(common, "sequence", "left_semi").withColumn("tail", F.lit(""))
-    allowed, found, length = None, [], 2
+    students, number = F.count(F.lit(1)).alias("students"), F.monotonically_increasing_id()
+
+    # Courses and listed sequences are few, and travel as numbers.
+    common = rows.select("pidm", "course").distinct().groupBy("course").agg(students).filter(F.col("students") >= enough)
+    common = materialize(common.select("course", number.alias("next")))
+    before = F.lag("term").over(Window.partitionBy("pidm", "next").orderBy("term"))
+    rows = rows.filter(F.col("term").isNotNull()).join(small_side(common), "course").select("pidm", "next", "term", before.alias("before"))
+    rows = materialize(rows)
+    following = rows.filter(F.col("before").isNull()).select("pidm", F.col("next").alias("id"), F.col("term").alias("done"))
+    known = common.select(F.col("next").alias("id"), F.col("course").alias("sequence"))
+    tried, found, length = None, [], 2
     while True:
-        later = following.join(rows, "pidm").filter(F.col("term") > F.col("done"))
-        if allowed is not None:
-            later = later.join(allowed, (F.col("tail") == F.col("_first")) & (F.col("course") == F.col("_next")), "left_semi")
-        grown = later.groupBy("pidm", F.concat_ws(ARROW, "sequence", "course").alias("sequence"), F.concat_ws(ARROW, F.nullif("tail", F.lit("")), "course").alias("tail"))
-        grown = materialize(grown.agg(F.min("term").alias("done")))
-        frequent = materialize(listed(grown))
-        if frequent.isEmpty():
-            break
+        first_later = (F.col("term") > F.col("done")) & (F.col("before").isNull() | (F.col("before") <= F.col("done")))
+        later = following.join(rows, "pidm").filter(first_later)
+        if tried is not None:
+            later = later.join(small_side(tried.select("id", "next")), ["id", "next"], "left_semi")
+        listed = later.groupBy("id", "next").agg(students).filter(F.col("students") >= enough)
+        # The tail is the sequence without its first course.
+        listed = listed.withColumn("tail", F.col("next")) if tried is None else listed.join(tried, ["id", "next"])
+        named = materialize(listed).join(known, "id").join(common, "next")
+        frequent = materialize(named.select("id", "next", "tail", number.alias("grown"), F.concat_ws(ARROW, "sequence", "course").alias("sequence"), "students"))
         found.append(frequent.select("sequence", F.lit(length).alias("length"), "students"))
-        following = grown.join(small_side(frequent.select("sequence")), "sequence", "left_semi")
-        # A listed sequence as its beginning and its last course.
-        allowed = small_side(frequent.select(F.regexp_extract("sequence", "^(.*) > ", 1).alias("_first"), F.substring_index("sequence", ARROW, -1).alias("_next")))
+        ends = frequent.select(F.col("id").alias("tail"), "next", F.col("grown").alias("_tail"))
+        tried = frequent.select(F.col("grown").alias("id"), "tail").join(ends, "tail").select("id", "next", F.col("_tail").alias("tail"))
+        tried = materialize(tried)
+        if tried.isEmpty():
+            break
+        following = later.join(small_side(frequent.select("id", "next", "grown")), ["id", "next"])
+        following = materialize(following.select("pidm", F.col("grown").alias("id"), F.col("term").alias("done")))
+        known = frequent.select(F.col("grown").alias("id"), "sequence")
         length += 1
-    if not found:
-        return frequent.select("sequence", F.lit(length).alias("length"), "students")
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)

@@ -323,3 +323,14 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(90, 91), (5, 5)], "a long, b long"))
     got = {r["node"]: r["root"] for r in connected(edges).collect()}
     assert got == {**{n: 0 for n in range(41)}, 90: 90, 91: 90}
+
+
+def test_course_sequences_store_only_what_extends_a_listed_one(spark, monkeypatch):
+    # Everyone takes A, then B, and then two courses in an order of their own, which few share.
+    rows = [(p, f"20{t}", c) for p in range(40) for t, c in ((10, "A"), (20, "B"), (30, f"C{p % 8}"), (40, f"C{p // 8}"), (50, "B"))]
+    taken = spark.createDataFrame(rows, "sfrstcr_pidm long, sfrstcr_term_code string, course_code string")
+    stored, store = [], careers.materialize
+    monkeypatch.setattr(careers, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    got = {r["sequence"]: r["students"] for r in careers.course_sequences(taken, 0.5).collect()}
+    assert got == {"A > B": 40, "B > B": 40, "A > B > B": 40}
+    assert max(df.count() for df in stored) <= len(rows)
