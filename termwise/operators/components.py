@@ -13,9 +13,10 @@ def connected(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing moves: every node links its larger neighbours, then its smaller
     ones, to the smallest neighbour. The number of rounds grows with the logarithm of the graph's
-    diameter; rows never exceed the edges, and each round is stored in the shared folder.
+    diameter; rows never exceed the edges. The edges and each round are stored in the shared folder: a round
+    reads its input eight times, and would otherwise plan whatever made the edges as often.
     """
-    now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
+    now = materialize(edges.filter("a <> b").select(F.struct("a", "b").alias("e")).distinct()).select("e.*")
     before = None
     while True:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -16,6 +16,7 @@ from helpers import collect_dicts, table
 from oracle import data_dir
 from termwise import jobs
 from termwise.operators import intervals
+from termwise.operators import components
 from termwise.operators.components import connected
 from termwise.plans import careers, changes, duplicates, headcount, holds, planning
 from termwise.sources.tables import read_table
@@ -325,6 +326,15 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{n: 0 for n in range(41)}, 90: 90, 91: 90}
 
 
+def test_components_plan_their_edges_once(spark, monkeypatch):
+    plans = []
+    store = components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df))
+    edges = spark.range(6).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert {r["root"] for r in connected(edges.union(edges.select("b", "a"))).collect()} == {0}
+    assert sum(p.count("Range (") for p in plans) == 2
+
+
 def test_course_sequences_store_only_what_extends_a_listed_one(spark, monkeypatch):
     # Everyone takes A, then B, and then two courses in an order of their own, which few share.
     rows = [(p, f"20{t}", c) for p in range(40) for t, c in ((10, "A"), (20, "B"), (30, f"C{p % 8}"), (40, f"C{p // 8}"), (50, "B"))]
