@@ -10,7 +10,7 @@ from termwise.plans.cohort import current_identity
 from termwise.sources.tables import materialize
 
 EDITS = 2
-NAMES_PER_TASK = 100_000
+NAMES_PER_TASK = 10_000
 
 
 def _shortened(name: Column) -> Column:
@@ -38,20 +38,21 @@ def duplicate_people(identity: DataFrame, students: DataFrame) -> DataFrame:
     names = current_identity(identity).filter(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
     names = names.select(F.col("spriden_pidm").alias("pidm"), F.lower(F.concat_ws(" ", "first_name", "last_name")).alias("name"))
     births = students.filter(F.col("birth_date").isNotNull()).select(F.col("sis_system_id").alias("pidm"), "birth_date")
-    people = materialize(names.join(births, "pidm").distinct())
+    # Without the merge hints, Spark may take these sides for small enough to send whole through the driver: it sizes a
+    # table by its compressed files, and exploded rows by the names they come from.
+    people = materialize(names.hint("merge").join(births, "pidm").distinct())
     known = materialize(people.groupBy("birth_date", "name").agg(F.min("pidm").alias("least")))
 
-    # A name has about a hundred variants, so names are dealt to more tasks than their size asks for.
+    # A name has about a hundred variants, so names are dealt to more tasks than their size asks for. Variants travel
+    # once, as hashes; nearly all belong to one candidate and go in the first, fixed-width aggregate.
     tasks = max(known.sparkSession.sparkContext.defaultParallelism, known.count() // NAMES_PER_TASK)
-    known = known.repartition(tasks, "birth_date", "name")
-    # Variants travel as hashes; nearly all belong to one candidate and go in the first, fixed-width aggregate.
-    codes = F.transform(deletion_variants(F.col("name")), lambda v: F.xxhash64(v))
-    variants = known.select("birth_date", "least", F.explode(codes).alias("code"))
-    shared = variants.groupBy("birth_date", "code").agg(F.min("least").alias("_a"), F.max("least").alias("_b")).filter("_a <> _b")
-    near = variants.join(shared, ["birth_date", "code"]).groupBy("birth_date", "code").agg(F.collect_set("least").alias("_all"))
-    pairs = near.select("birth_date", F.explode("_all").alias("a"), "_all").select("birth_date", "a", F.explode("_all").alias("b")).filter("a < b").distinct()
-    for key in ("a", "b"):
-        pairs = pairs.join(known.select("birth_date", F.col("least").alias(key), F.col("name").alias(f"name_{key}")), ["birth_date", key])
+    codes = F.transform(deletion_variants(F.col("name")), lambda v: F.xxhash64("birth_date", v))
+    variants = known.repartition(tasks, "birth_date", "name").select("least", F.explode(codes).alias("code")).repartition(tasks, "code")
+    shared = variants.groupBy("code").agg(F.min("least").alias("_a"), F.max("least").alias("_b")).filter("_a <> _b").select("code")
+    near = variants.hint("merge").join(shared, "code").groupBy("code").agg(F.collect_set("least").alias("_all"))
+    pairs = near.select(F.explode("_all").alias("a"), "_all").select("a", F.explode("_all").alias("b")).filter("a < b").distinct()
+    pairs = pairs.hint("merge").join(known.select("birth_date", F.col("least").alias("a"), F.col("name").alias("name_a")), "a")
+    pairs = pairs.hint("merge").join(known.select("birth_date", F.col("least").alias("b"), F.col("name").alias("name_b")), ["birth_date", "b"])
     links = pairs.filter(F.levenshtein("name_a", "name_b", EDITS) >= 0).select("a", "b")
     same = people.join(known, ["birth_date", "name"]).select(F.col("pidm").alias("a"), F.col("least").alias("b"))
     groups = materialize(connected(links.unionByName(same).filter("a <> b")))

@@ -5,6 +5,7 @@ import collections
 import datetime as dt
 import itertools
 import os
+import re
 import tempfile
 
 import numpy as np
@@ -313,6 +314,30 @@ def test_duplicates_equal_comparing_all_pairs(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 20
 
 
+def test_duplicates_never_broadcast_exploded_names(spark, monkeypatch):
+    # Made-up people: each name has a neighbour one edit away.
+    people = [{"spriden_pidm": p, "spriden_id": f"D{p}", "spriden_first_name": "Ann" + "e" * (p % 2), "spriden_last_name": chr(97 + p // 2) * 5} for p in range(40)]
+    students = [{"student_id": f"D{p}", "sis_system_id": p, "birth_date": dt.date(2000, 1, 1)} for p in range(40)]
+    plans = []
+
+    def spy(edges):
+        edges.collect()
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return connected(edges)
+
+    monkeypatch.setattr(duplicates, "connected", spy)
+    got = duplicates.duplicate_people(table(spark, "spriden", people), table(spark, "student", students)).collect()
+    assert {tuple(r) for r in got} == {(p, p - p % 2, 2) for p in range(40)}
+    within, exploded = None, 0
+    for line in plans[0].splitlines():
+        depth = re.match(r"[\s:+-]*", line).end()
+        within = None if within is not None and depth <= within else within
+        within = depth if within is None and "BroadcastExchange" in line else within
+        exploded += "Generate explode" in line
+        assert within is None or "Generate explode" not in line
+    assert exploded
+
+
 def test_edit_distance_in_common_variants(spark):
     pairs = [("ann lee", "ann lee"), ("ann lee", "anna le"), ("ann lee", "nan lee"), ("a", ""), ("ab", ""), ("abcd", "xbcy")]
     df = spark.createDataFrame(pairs, "a string, b string")
